@@ -1,0 +1,74 @@
+"""Erdos-Renyi random graphs generated on the executors.
+
+G(n, p) has one Bernoulli(p) edge per unordered pair.  The pair index range
+``[0, n (n - 1) / 2)`` is cut into fixed-size chunks, one row per chunk, so a
+large week spreads over many tasks; each task draws the number of edges of
+its chunk from Binomial(size, p), picks that many distinct indices and
+decodes them to node pairs.  Work is proportional to the edges drawn, never
+to the number of pairs.
+"""
+
+from __future__ import annotations
+
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PAIRS_PER_CHUNK = 1 << 22
+
+_EDGE_SCHEMA = "ledger string, period int, src string, dst string"
+
+
+def _decode(t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pair index t -> (i, j) with 0 <= i < j, t = j (j - 1) / 2 + i."""
+    j = np.floor((1.0 + np.sqrt(1.0 + 8.0 * t.astype(np.float64))) / 2.0).astype(np.int64)
+    j = np.where(j * (j - 1) // 2 > t, j - 1, j)
+    j = np.where((j + 1) * j // 2 <= t, j + 1, j)
+    i = t - j * (j - 1) // 2
+    return i, j
+
+
+def _draw(batches, seed: int):
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            size = int(row.chunk_size)
+            p = float(row.p)
+            if size <= 0 or p <= 0.0:
+                continue
+            rng = np.random.default_rng([seed, zlib.crc32(str(row.ledger).encode()), int(row.period), int(row.chunk)])
+            k = size if p >= 1.0 else int(rng.binomial(size, p))
+            if k == 0:
+                continue
+            local = rng.choice(size, size=k, replace=False) if k < size else np.arange(size)
+            t = int(row.chunk) * PAIRS_PER_CHUNK + local.astype(np.int64)
+            i, j = _decode(t)
+            out.append(pd.DataFrame({
+                "ledger": row.ledger, "period": int(row.period),
+                "src": i.astype(str), "dst": j.astype(str),
+            }))
+        if out:
+            yield pd.concat(out, ignore_index=True)
+
+
+def erdos_renyi_edges(params: DataFrame, seed: int = 42) -> DataFrame:
+    """Undirected G(n, p) edges for each row of ``(ledger, period, n, p)``.
+
+    Returns one row per edge (node ids ``0..n-1`` as text, ``src < dst`` by
+    index).  Seeds derive from ``seed`` and the week, so runs repeat.
+    """
+    pairs = (F.col("n").cast("long") * (F.col("n").cast("long") - 1) / 2).cast("long")
+    chunks = params.select(
+        "ledger", "period", "p", pairs.alias("pairs"),
+    ).where(F.col("pairs") > 0).select(
+        "ledger", "period", "p", "pairs",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("pairs") - 1) / PAIRS_PER_CHUNK).cast("long"))).alias("chunk"),
+    ).select(
+        "ledger", "period", "p", "chunk",
+        F.least(F.lit(PAIRS_PER_CHUNK).cast("long"), F.col("pairs") - F.col("chunk") * PAIRS_PER_CHUNK).alias("chunk_size"),
+    )
+    spread = chunks.repartition("ledger", "period", "chunk")
+    return spread.mapInPandas(lambda it: _draw(it, seed), _EDGE_SCHEMA)
