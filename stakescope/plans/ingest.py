@@ -18,6 +18,8 @@ from stakescope.functions.timekeys import (
     iso_year,
     legacy_key,
     parse_block_time,
+    period_legacy_date,
+    period_week_start,
 )
 from stakescope.operators import cleaning
 from stakescope.operators.flows import AMOUNT, casper_flow_rows
@@ -192,6 +194,49 @@ def period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def series_date_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dates for every week of either ledger: ISO Monday and the legacy date."""
+    periods = (
+        read_table(spark, data_dir, "transfers").select(iso_period(parse_block_time("timestamp")).alias("period"))
+        .unionByName(
+            read_table(spark, data_dir, "transaction_ops").select(
+                iso_period(parse_block_time("timestamp")).alias("period")
+            )
+        )
+        .where(F.col("period").isNotNull())
+        .distinct()
+    )
+    return periods.select(
+        "period", period_week_start("period").alias("week_start"), period_legacy_date("period").alias("legacy_date")
+    )
+
+
+def approx_distinct_receivers(spark: SparkSession, data_dir: str, exact_below: int = 100) -> DataFrame:
+    """Distinct receivers per Casper sender and week: sketch for wide fan-out, exact otherwise.
+
+    A HyperLogLog++ sketch (2 % relative error) is aggregated per sender and
+    week with map-side merging, so a hot sender costs one small sketch per
+    task.  Groups whose estimate is at most ``exact_below`` are recounted
+    exactly from their distinct (sender, receiver) pairs; the wide groups,
+    which would dominate that shuffle, keep the sketch value.
+    """
+    t = read_table(spark, data_dir, "transfers")
+    rows = t.select(
+        iso_period(parse_block_time("timestamp")).alias("period"),
+        clean_key("from").alias("sender"), clean_key("to").alias("receiver"),
+    ).where(F.col("period").isNotNull() & F.col("sender").isNotNull() & F.col("receiver").isNotNull())
+    sketch = rows.groupBy("period", "sender").agg(F.approx_count_distinct("receiver", 0.02).alias("est"))
+    narrow = sketch.where(F.col("est") <= exact_below).select("period", "sender")
+    exact = (
+        rows.join(narrow, ["period", "sender"], "left_semi")
+        .distinct()
+        .groupBy("period", "sender").agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return sketch.join(exact, ["period", "sender"], "left").select(
+        "period", "sender", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_receivers")
+    )
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows, rows without a time and time range of both transfer tables.
 
@@ -377,6 +422,14 @@ SELECT 'transaction_ops', count(*),
 FROM transaction_ops
 """
 
+SERIES_DATE_AXIS_SQL = f"""
+WITH p AS (SELECT {_P} AS period FROM transfers UNION SELECT {_P} FROM transaction_ops)
+SELECT period,
+       CAST(date_trunc('week', make_date(CAST(period // 100 AS INT), 1, 4)) + INTERVAL 7 DAY * (period % 100 - 1) AS DATE) AS week_start,
+       CAST(make_date(CAST(period // 100 AS INT), 1, 1) + INTERVAL 7 DAY * (period % 100) AS DATE) AS legacy_date
+FROM p WHERE period IS NOT NULL
+"""
+
 SRC_ALL_PERIODS_SQL = f"""
 SELECT deploy_hash, block_height, "from", "to", ts, denom_amount, transfer_id, period
 FROM ({INGEST_TRANSFERS_SQL}) s WHERE period IS NOT NULL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,7 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative graph jobs cut their lineage with reliable checkpoints there and
     incremental jobs keep their state there, so the folder must be visible to
-    every executor (a distributed file system on a cluster).
+    every executor (a distributed file system on a cluster).  A local-mode
+    session without the setting gets a fresh local folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -56,6 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its checkpoints on local disk.
+        root = tempfile.mkdtemp(prefix="stakescope-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; iterative and incremental jobs "

@@ -114,3 +114,25 @@ def test_iso_week_keys(spark, text, period, legacy):
     assert (r["p"], r["k"]) == (period, legacy)
     assert spark.createDataFrame([("2022-06-07T02:26:02Z",), ("",), ("NULL",)], "t string") \
         .select(parse_block_time("t").alias("ts")).where(F.col("ts").isNotNull()).count() == 0
+
+
+def test_series_date_axis(spark, sf001, duck001):
+    check_against_sql(q.series_date_axis(spark, sf001), duck001, q.SERIES_DATE_AXIS_SQL, ["period"],
+                      ["week_start", "legacy_date"])
+
+
+def test_approx_distinct_receivers_bounds(spark, sf001, duck001):
+    from stakescope.plans import sqlparts
+    exact_sql = f"""
+    SELECT {sqlparts.period_sql(sqlparts.ts_sql('timestamp'))} AS period, {sqlparts.key_sql('"from"')} AS sender,
+           count(DISTINCT {sqlparts.key_sql('"to"')}) AS n
+    FROM transfers WHERE {sqlparts.key_sql('"from"')} IS NOT NULL AND {sqlparts.key_sql('"to"')} IS NOT NULL
+      AND {sqlparts.ts_sql('timestamp')} IS NOT NULL GROUP BY ALL"""
+    want = {(p, s): n for p, s, n in duck001.execute(exact_sql).fetchall()}
+    got = {(r["period"], r["sender"]): r["approx_receivers"] for r in q.approx_distinct_receivers(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, n in want.items():
+        assert got[k] == n if n <= 20 else abs(got[k] - n) <= 0.1 * n
+    wide = {r["period"]: r["approx_receivers"] for r in
+            q.approx_distinct_receivers(spark, sf001, exact_below=0).collect()}
+    assert wide
