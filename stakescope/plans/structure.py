@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.operators import structure as st
+from stakescope.operators.iterative import Supersteps
 from stakescope.operators.flows import component_edges, degree_edges
 from stakescope.operators.random_graphs import erdos_renyi_edges
 from stakescope.plans import sqlparts
@@ -74,9 +75,11 @@ def er_baseline_clustering(spark: SparkSession, data_dir: str, seed: int = 42) -
     ``p`` itself, so ``er_avg_clustering`` close to ``p`` confirms the draw
     and a week's ``avg_clustering`` far above it marks real clustering.
     """
+    steps = Supersteps(spark, "er-baseline")
     observed = avg_clustering(spark, data_dir)
-    params = observed.select(*KEY, F.col("n_nodes").alias("n"), F.col("avg_clustering").alias("p"))
-    er = erdos_renyi_edges(params, seed)
+    # Both inputs are written once so the plans below stay small.
+    params = steps.save(observed.select(*KEY, F.col("n_nodes").alias("n"), F.col("avg_clustering").alias("p")))
+    er = steps.save(erdos_renyi_edges(params, seed))
     both_ways = er.unionByName(er.select(*KEY, F.col("dst").alias("src"), F.col("src").alias("dst")))
     local = st.local_clustering(both_ways)
     er_stats = local.groupBy(*KEY).agg(
