@@ -15,22 +15,25 @@ from stakescope.operators.iterative import Supersteps
 from stakescope.operators.flows import component_edges, degree_edges
 from stakescope.operators.random_graphs import erdos_renyi_edges
 from stakescope.plans import sqlparts
+from stakescope.sources.staged import materialize
 from stakescope.sources.tables import read_table
 
 KEY = st.KEY
 
 
 def weekly_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct weekly directed edges of both ledgers."""
-    return degree_edges(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "transaction_ops"))
+    """Distinct weekly directed edges of both ledgers, written once per job."""
+    edges = degree_edges(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "transaction_ops"))
+    return materialize(edges, "weekly-graph")
 
 
 def weekly_component_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly edges between non-validator accounts (validators and bakers removed)."""
-    return component_edges(
+    edges = component_edges(
         read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "transaction_ops"),
         read_table(spark, data_dir, "validators"), read_table(spark, data_dir, "accounts"),
     )
+    return materialize(edges, "component-graph")
 
 
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

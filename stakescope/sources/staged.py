@@ -51,3 +51,18 @@ def read_period(spark: SparkSession, path: str, period: int) -> DataFrame:
 def read_all_periods(spark: SparkSession, path: str) -> DataFrame:
     """Every week of a period-partitioned table, the week as a column."""
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint root and return a reader of it.
+
+    Jobs that use one input several times (flow rows, weekly graphs) read
+    this copy instead of re-running the scan, de-duplication and shuffles
+    behind it for every use; the written copy also cuts the lineage.
+    """
+    from stakescope.session import scratch_path
+
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
