@@ -26,7 +26,7 @@ from stakescope.operators.flows import AMOUNT, casper_flow_rows
 from stakescope.plans import sqlparts
 from stakescope.session import scratch_path
 from stakescope.sources.staged import read_all_periods, read_period, write_table
-from stakescope.sources.tables import read_table
+from stakescope.sources.tables import read_csv_export, read_json_export, read_table
 
 
 def ingest_transaction_ops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,53 @@ def write_transfers(spark: SparkSession, data_dir: str, out_path: str) -> int:
     return spark.read.parquet(out_path).where(F.col("period").isNull()).count()
 
 
+def ingest_transfers_csv(spark: SparkSession, csv_path: str, multi_line: bool = False) -> DataFrame:
+    """Casper transfers from a CSV export with a header line, staged as by ``ingest_transfers``.
+
+    Values are trimmed on reading, so copies that differ only in blanks
+    around a value are one transfer.
+    """
+    raw = read_csv_export(spark, csv_path, "transfers", header=True, multi_line=multi_line)
+    return cleaning.transfers_staged(raw)
+
+
+def restage_transfer_weeks(spark: SparkSession, data_dir: str, staged_path: str, periods) -> list[int]:
+    """Re-run transfer staging for ``periods`` only, replacing exactly those weeks.
+
+    The staged table keeps one folder per week; the write uses dynamic
+    partition overwrite, so every other week's folder is left as it is and a
+    re-run never appends a second copy.  Only the chosen weeks are shuffled
+    for de-duplication.  Returns the chosen weeks that no longer have any raw
+    rows: nothing is written for them, so their old folders stay.
+    """
+    weeks = sorted({int(p) for p in periods})
+    if not weeks:
+        return []
+    fresh = ingest_transfers(spark, data_dir).where(F.col("period").isin(weeks))
+    write_table(fresh, staged_path, ["period"])
+    written = {r[0] for r in spark.read.parquet(staged_path).where(F.col("period").isin(weeks))
+               .select("period").distinct().collect()}
+    return [w for w in weeks if w not in written]
+
+
+def sink_partitioned(
+    spark: SparkSession, data_dir: str, periods=None, staged_path: str | None = None
+) -> DataFrame:
+    """Stage transfers by week, re-stage some weeks, and read the whole table back.
+
+    This is the week-partitioned sink in use: the first run writes every
+    week, the second replaces ``periods`` (default: the latest staged week,
+    the one late rows usually touch).  The result has the columns of
+    ``ingest_transfers`` and equals one staging run.
+    """
+    path = staged_path or _stage_transfers(spark, data_dir)
+    if periods is None:
+        last = read_all_periods(spark, path).agg(F.max("period")).first()[0]
+        periods = [] if last is None else [int(last)]
+    restage_transfer_weeks(spark, data_dir, path, periods)
+    return read_all_periods(spark, path).select(*INGEST_TRANSFER_COLUMNS)
+
+
 def ingest_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casper eras, one per id, parsed bounds and the ISO week of the start."""
     return cleaning.eras_staged(read_table(spark, data_dir, "eras"))
@@ -86,6 +133,17 @@ def ingest_validators(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.validators_flat(read_table(spark, data_dir, "validators"))
 
 
+def ingest_validators_json(spark: SparkSession, json_path: str) -> DataFrame:
+    """Validators from the nested multi-line JSON export, flattened as ``ingest_validators``."""
+    return cleaning.validators_flat(read_json_export(spark, json_path, "validators"))
+
+
+def ingest_transaction_ops_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Tezos operations from a header-less CSV export, the 17 columns named by position."""
+    raw = read_csv_export(spark, csv_path, "transaction_ops", header=False)
+    return cleaning.transaction_ops_staged(raw)
+
+
 def write_validators(spark: SparkSession, data_dir: str, out_path: str) -> str:
     return write_table(ingest_validators(spark, data_dir), out_path)
 
@@ -265,6 +323,11 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+INGEST_TRANSFER_COLUMNS = [
+    "deploy_hash", "block_height", "block_hash", "from", "to", "timestamp", "denom_amount",
+    "transfer_id", "indexed_at", "ts", "period", "legacy_key",
+]
+
 STAGED_TRANSFER_COLUMNS = [
     "deploy_hash", "block_height", "from", "to", "ts", "denom_amount", "transfer_id", "period",
 ]
@@ -330,10 +393,15 @@ def active_validators(spark: SparkSession, data_dir: str) -> DataFrame:
 _TS = sqlparts.ts_sql("timestamp")
 _P = sqlparts.period_sql(_TS)
 
-INGEST_TRANSACTION_OPS_SQL = f"""
-SELECT *, {_TS} AS ts, {_P} AS period FROM (SELECT DISTINCT ON (id) * FROM transaction_ops) o
+def ingest_transaction_ops_sql(source: str = "transaction_ops") -> str:
+    """SQL of the staged operations over ``source`` (a table name or a sub-query)."""
+    return f"""
+SELECT *, {_TS} AS ts, {_P} AS period FROM (SELECT DISTINCT ON (id) * FROM {source}) o
 """
 
+
+INGEST_TRANSACTION_OPS_SQL = ingest_transaction_ops_sql()
+
 INGEST_ACCOUNTS_SPLIT_SQL = """
 SELECT id, trim(address) AS address, type, first_level, last_level, balance, delegate_id, staked,
        CASE WHEN type = 1 THEN 'delegate' ELSE 'rest' END AS grp
@@ -342,14 +410,22 @@ FROM (SELECT DISTINCT ON (id) * FROM accounts) a
 
 INGEST_BAKER_CYCLES_SQL = "SELECT * FROM baker_cycles"
 
-INGEST_TRANSFERS_SQL = f"""
+def ingest_transfers_sql(source: str = "transfers") -> str:
+    """SQL of the staged transfers over ``source`` (a table name or a sub-query)."""
+    return f"""
 SELECT deploy_hash, block_height, block_hash, {sqlparts.key_sql('"from"')} AS "from",
        {sqlparts.key_sql('"to"')} AS "to", timestamp, denom_amount, transfer_id, indexed_at,
        {_TS} AS ts, {_P} AS period,
        CAST(year({_TS}) AS VARCHAR) || CAST(week({_TS}) AS VARCHAR) AS legacy_key
-FROM (SELECT DISTINCT * FROM transfers) t
+FROM (SELECT DISTINCT * FROM {source}) t
 """
 
+
+INGEST_TRANSFERS_SQL = ingest_transfers_sql()
+
+# Staging once and re-staging some weeks leaves the table one staging run makes.
+SINK_PARTITIONED_SQL = INGEST_TRANSFERS_SQL
+
 INGEST_ERAS_SQL = f"""
 SELECT era_id, {sqlparts.ts_sql('start')} AS start_ts, {sqlparts.ts_sql('"end"')} AS end_ts,
        {sqlparts.period_sql(sqlparts.ts_sql('start'))} AS period,

@@ -88,3 +88,45 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw export with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+# Text exports of the same tables.  Timestamps without a zone are written and
+# read with microseconds; the fraction is optional when reading.
+TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
+def read_csv_export(
+    spark: SparkSession, path: str, name: str, header: bool = True, multi_line: bool = False
+) -> DataFrame:
+    """Read a CSV export of table ``name`` with its declared schema.
+
+    Blanks around values are trimmed and an empty value reads as null.  Header-less exports take their column
+    names by position from the declared schema.  The declared schema spares
+    the inference pass over the whole input that ``inferSchema`` would cost;
+    ``multi_line`` is only for exports with line breaks inside quoted values,
+    as it makes each file one unsplittable task.
+    """
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("header", header)
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+        .option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+
+
+def read_json_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a multi-line JSON export of table ``name`` (nested fields kept).
+
+    Each file holds one JSON document, an array of objects or one object,
+    read with the declared nested schema.
+    """
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("multiLine", True)
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+        .json(path)
+    )
