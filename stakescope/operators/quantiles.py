@@ -2,46 +2,34 @@
 
 For a group of n values the q-quantile sits at 0-based position
 ``h = (n - 1) q`` between the order statistics ``floor(h)`` and
-``floor(h) + 1``.  Values are collapsed to a histogram, a coarse monotone
-bucket of the value gets its prefix count from a small window over buckets,
-and only the bucket holding a wanted rank is ordered, inside a window
-partitioned by (group, bucket).
+``floor(h) + 1``.  Values are collapsed to a histogram and ranked in range
+slices (``ranked_histogram``); a wanted rank is first located in its slice
+from the small per-slice table and then matched only against that slice's
+values, so no group is ordered or joined in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakescope.operators.ranks import ranked_histogram
 
-def unit_interval_bucket(x: Column, buckets: int = 4096) -> Column:
-    """Monotone bucket of a value in [0, 1]."""
-    return F.least(F.floor(x * buckets), F.lit(buckets - 1)).cast("long")
 
-
-def exact_quantiles(
-    df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float], bucket=unit_interval_bucket
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
     """One row per group with a column per named quantile (doubles)."""
     hist = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("x"))
         .agg(F.count(F.lit(1)).alias("c"))
-        .withColumn("b", bucket(F.col("x")))
-    )
-    per_bucket = hist.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
-    w_b = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *keys, "b", "bc",
-        F.coalesce(F.sum("bc").over(w_b), F.lit(0)).alias("before_b"),
-        F.sum("bc").over(Window.partitionBy(*keys)).alias("n"),
     )
+    ranked, per_slice = ranked_histogram(hist, keys)
     wanted = F.array(*[
         F.struct(F.lit(k).alias("qname"), F.lit(float(q)).alias("q")) for k, q in quantiles.items()
     ])
     h = (F.col("n") - 1) * F.col("q")
     targets = (
-        per_bucket.select(*keys, "n").distinct()
+        per_slice.select(*keys, "n").distinct()
         .select(*keys, "n", F.explode(wanted).alias("t"))
         .select(*keys, "n", "t.qname", "t.q")
         .select(*keys, "qname", "n", F.floor(h).cast("long").alias("r_lo"), (h - F.floor(h)).alias("frac"))
@@ -50,17 +38,11 @@ def exact_quantiles(
     ranks = targets.select(*keys, "qname", "frac", F.lit("lo").alias("side"), F.col("r_lo").alias("r")).unionByName(
         targets.select(*keys, "qname", "frac", F.lit("hi").alias("side"), F.col("r_hi").alias("r"))
     )
-    located = ranks.join(per_bucket, keys).where(
-        (F.col("before_b") <= F.col("r")) & (F.col("r") < F.col("before_b") + F.col("bc"))
-    ).select(*keys, "qname", "frac", "side", "b", (F.col("r") - F.col("before_b")).alias("r_in"))
-    needed = located.select(*keys, "b").distinct()
-    w_in = Window.partitionBy(*keys, "b").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    inside = (
-        hist.join(needed, [*keys, "b"], "left_semi")
-        .select(*keys, "b", "x", "c", F.coalesce(F.sum("c").over(w_in), F.lit(0)).alias("before_x"))
-    )
-    picked = located.join(inside, [*keys, "b"]).where(
-        (F.col("before_x") <= F.col("r_in")) & (F.col("r_in") < F.col("before_x") + F.col("c"))
+    located = ranks.join(per_slice.select(*keys, "s", "below_slice", "sc"), keys).where(
+        (F.col("below_slice") <= F.col("r")) & (F.col("r") < F.col("below_slice") + F.col("sc"))
+    ).select(*keys, "qname", "frac", "side", "s", "r")
+    picked = located.join(ranked.select(*keys, "s", "x", "c", "below"), [*keys, "s"]).where(
+        (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("c"))
     )
     per_q = picked.groupBy(*keys, "qname").agg(
         F.max(F.when(F.col("side") == "lo", F.col("x"))).alias("x_lo"),
