@@ -100,8 +100,10 @@ def read_csv_export(
 ) -> DataFrame:
     """Read a CSV export of table ``name`` with its declared schema.
 
-    Blanks around values are trimmed and an empty value reads as null.  Header-less exports take their column
-    names by position from the declared schema.  The declared schema spares
+    Blanks around values are trimmed and an empty value reads as null.  A
+    header line is checked against the declared column names, so an export
+    with moved columns fails instead of filling the wrong columns; header-less
+    exports take their names by position.  The declared schema spares
     the inference pass over the whole input that ``inferSchema`` would cost;
     ``multi_line`` is only for exports with line breaks inside quoted values,
     as it makes each file one unsplittable task.
@@ -109,6 +111,7 @@ def read_csv_export(
     return (
         spark.read.schema(SCHEMAS[name])
         .option("header", header)
+        .option("enforceSchema", not header)
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)

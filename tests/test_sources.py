@@ -120,3 +120,15 @@ def test_json_document_keeps_nesting(spark):
     rows = {r.public_key: r for r in q.ingest_validators_json(spark, d).collect()}
     assert rows["01ab"].staked_amount == 100 and rows["01ab"].n_eras == 3 and rows["01ab"].inactive is False
     assert rows["02cd"].staked_amount is None and rows["02cd"].n_eras == 0
+
+
+def test_csv_export_with_moved_columns_is_rejected(spark):
+    import pytest
+
+    d = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    # Made-up export whose header swaps the sender and receiver columns.
+    with open(os.path.join(d, "part-0.csv"), "w") as fh:
+        fh.write("deploy_hash,block_height,block_hash,to,from,timestamp,denom_amount,transfer_id,indexed_at\n"
+                 "h1,10,b1,bob,alice,2022-01-03 10:00:00,500,,2022-01-03T10:00:05\n")
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_csv_export(spark, d, "transfers").collect()
