@@ -28,7 +28,7 @@ def ranked_histogram(
     than ``x`` and ``n`` the group's size.  ``per_slice`` is ``(keys, s,
     below_slice, sc, n)`` with the slice's count ``sc`` and the count in the
     group's earlier slices.  The slices are written once so that every use
-    sees the same bounds.
+    sees the same bounds.  Rows whose group key is null are left out.
     """
     spark = hist.sparkSession
     n_slices = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
