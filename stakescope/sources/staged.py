@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakescope.sources.tables import TIMESTAMP_NTZ_FORMAT
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet; partitioned tables replace only their partitions."""
@@ -22,8 +24,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Write ``df`` as CSV text with a header line (for hand-off to other tools)."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    """Write ``df`` as CSV text with a header line (for hand-off to other tools).
+
+    Blanks inside values are written as they are (Spark's CSV writer trims
+    them by default), and timestamps without a zone keep their microseconds.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
+        .csv(path)
+    )
     return path
 
 

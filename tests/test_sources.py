@@ -132,3 +132,16 @@ def test_csv_export_with_moved_columns_is_rejected(spark):
                  "h1,10,b1,bob,alice,2022-01-03 10:00:00,500,,2022-01-03T10:00:05\n")
     with pytest.raises(Exception, match="(?i)header|schema"):
         read_csv_export(spark, d, "transfers").collect()
+
+
+def test_csv_sink_keeps_blanks_and_microseconds(spark):
+    from stakescope.sources.staged import write_csv
+
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-out-", dir="/tmp"), "t")
+    rows = [_transfer(" h1 ", "2022-01-03 10:00:00", 5, sender="  alice ")]
+    write_csv(spark.createDataFrame(rows, SCHEMAS["transfers"]), out)
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    assert "  alice " in text and "2022-01-01T00:00:00.123456" in text
+    back = read_csv_export(spark, out, "transfers").first()
+    assert back.deploy_hash == "h1" and back["from"] == "alice"
+    assert back.indexed_at == dt.datetime(2022, 1, 1, 0, 0, 0, 123456)
