@@ -7,7 +7,7 @@ two running sums, so its cost doesn't depend on its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +118,37 @@ def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     if len(count) == 4096:  # the bound behind the last row doesn't fit in 64 bits
         at[-1] = len(keys)
     return keys & np.uint64((1 << 52) - 1), at
+
+
+class Memory:
+    """Numbers byte stretches in order of first sight, so that each is worked on once.
+
+    ``learn`` gets the new stretches; ``forget`` is called before the memory,
+    which keeps at most ``most`` stretches, starts anew.
+    """
+
+    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], most: int):
+        self.learn, self.forget, self.most = learn, forget, most
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of every ``data[start:end]``."""
+        distinct, first, back = np.unique(stretch_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        new = self._new(distinct)
+        if len(self.hashes) + new.sum() > self.most:
+            self.hashes, self.numbers = self.hashes[:0], self.numbers[:0]
+            self.forget()
+            new[:] = True
+        if new.any():
+            raw, at = data.tobytes(), first[new]
+            self.learn([raw[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist())])
+            hashes = np.append(self.hashes, distinct[new])
+            numbers = np.append(self.numbers, len(self.numbers) + np.arange(new.sum()))
+            order = np.argsort(hashes, kind="stable")
+            self.hashes, self.numbers = hashes[order], numbers[order]
+        return self.numbers[np.searchsorted(self.hashes, distinct)][back]
+
+    def _new(self, distinct: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.ones(len(distinct), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)] != distinct

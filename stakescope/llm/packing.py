@@ -15,6 +15,8 @@ the pieces of that length.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import zlib
 from collections import deque
@@ -22,18 +24,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stakescope.llm.hashing import BLANKS, Memory, flat_bytes, slices
 from stakescope.llm.storage import Workspace, table
 
 WINDOW = 2048
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
-#: How byte-level vocabularies of this family split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Chunks of text whose ids a task remembers, and text encoded at a time.
+REMEMBERED = 1_500_000
+ROWS_AT_A_TIME = 2000
+BYTES_AT_A_TIME = 2_000_000
+
+
+ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+MARK = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 
 
 class RoomTree:
@@ -111,44 +117,66 @@ def best_fit_decreasing(counts: dict[int, int], window: int = WINDOW) -> np.ndar
     return np.array(plan, np.int64).reshape(-1, 5)
 
 
-class IdEncoder:
-    """Token ids of texts as little-endian 32-bit numbers.
+def chunk_starts(data: np.ndarray, offsets: np.ndarray, marks: np.ndarray = MARK) -> np.ndarray:
+    """Where texts can be cut without changing their ids.
 
-    The library encodes each distinct piece between split points once; the
-    ids of a text are those of its pieces one after another.
+    A byte-level vocabulary of this family never joins a blank to what stands
+    before it, but groups blanks in a row, also those outside ASCII.  Nor does
+    it join one of ``marks``, punctuation, to a letter or digit before it.
     """
+    blank = np.zeros(256, bool)
+    blank[list(BLANKS)] = True
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = blank[data[1:]] & ~blank[data[:-1]]
+    at = np.flatnonzero(cut)
+    one, two, three = (data[np.maximum(at - i, 0)] for i in (1, 2, 3))
+    wide = (two == 0xC2) & ((one == 0x85) | (one == 0xA0)) | (
+        (three >= 0xE1) & (three <= 0xE3) & ((two == 0x80) | (two == 0x81) | (two == 0x9A)))
+    cut[at[wide]] = False
+    cut[1:-1] |= marks[data[1:]] & ALNUM[data[:-1]]
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
+
 
-    def __init__(self, path: str, end_id: int):
+class IdEncoder:
+    """Token ids of many texts; the library encodes each distinct chunk once."""
+
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.end = np.uint32(end_id).tobytes()
-        special = self.library.get_added_tokens_decoder()
-        self.special = {t.content: np.uint32(i).tobytes() for i, t in special.items()}
-        self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.split = regex.compile(SPLIT)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` and the end id."""
-        if any(s in text for s in self.special):
-            parts = self.at_special.split(text)
-            ids = [self.special[p] if i % 2 else self._plain(p) for i, p in enumerate(parts)]
-            return b"".join([*ids, self.end])
-        return self._plain(text) + self.end
-
-    def _plain(self, text: str) -> bytes:
-        pieces = self.split.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set(pieces))
-        if new:
-            for piece, found in zip(new, self.library.encode_batch(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
+        self.marks = MARK.copy()
+        for token in self.library.get_added_tokens_decoder().values():  # stay whole
+            for a, b in itertools.pairwise(token.content.encode()):
+                self.marks[b] &= not ALNUM[a]
+        self.memory = Memory(self._learn, self._forget, REMEMBERED)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        found = [x.ids for x in self.library.encode_batch([c.decode() for c in chunks], add_special_tokens=False)]
+        self.ids = np.append(self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([*map(len, found)]))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and the offsets of the texts in them."""
+        data, offsets = flat_bytes(texts)
+        starts = chunk_starts(data, offsets, self.marks)
+        number = self.memory.look_up(data, starts, np.append(starts[1:], len(data))[: len(starts)])
+        sizes = self.ends[number + 1] - self.ends[number]
+        before = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.arange(before[-1]) + np.repeat(self.ends[number] - before[:-1], sizes)]
+        return ids, before[np.searchsorted(starts, offsets)]
+
+
+@functools.cache
+def shared_encoder(path: str) -> IdEncoder:
+    """One encoder for all tasks that a worker process runs, so that they share its memory."""
+    return IdEncoder(path)
 
 
 def tokenised_pieces(
@@ -158,23 +186,25 @@ def tokenised_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = IdEncoder(tokenizer_path, end_id)
+        encoder, end = shared_encoder(tokenizer_path), np.uint32(end_id).tobytes()
         task, seen = TaskContext.get().partitionId(), [0] * (window + 1)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", ROWS_AT_A_TIME, BYTES_AT_A_TIME)):
             rows, blobs = [], []
-            keys = batch.column(0)
-            for at, text in enumerate(batch.column(1)):
-                ids = encoder.encode(text.as_py() or "")
-                total = len(ids) // 4
+            ids, offsets = encoder.encode(batch.column("text"))
+            raw, offsets = ids.astype("<u4").tobytes(), offsets.tolist()
+            for at, (first, last) in enumerate(zip(offsets, offsets[1:])):
+                total = last - first + 1
                 for start in range(0, total, window):
                     length = min(window, total - start)
-                    piece = ids[4 * start : 4 * (start + length)]
+                    piece = raw[4 * (first + start) : 4 * min(first + start + length, last)]
+                    if start + length == total:
+                        piece += end
                     rows.append((at, start, length, zlib.crc32(piece), total, seen[length]))
                     blobs.append(piece if keep_ids else None)
                     seen[length] += 1
             at, start, length, crc, total, rank = np.array(rows, np.int64).reshape(-1, 6).T
             yield pa.RecordBatch.from_arrays(
-                [keys.take(pa.array(at)), *map(pa.array, (start, length, crc, total, rank)),
+                [batch.column("doc_id").take(pa.array(at)), *map(pa.array, (start, length, crc, total, rank)),
                  pa.array(np.full(len(at), task)), pa.array(blobs, pa.binary())],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "rank", "task", "ids"],
             )

@@ -42,26 +42,22 @@ RULES = [
 ]
 
 
-def _repeated_words(words: str) -> str:
-    """How many words lie in a three-word window that the array has twice or more.
+def _repeated_words() -> str:
+    """How many words lie in a three-word window that the text has twice or more.
 
-    Each window is one number: a hash in the high bits, its place in the low
-    ones.  In sorted order equal windows are neighbours.
+    Each window becomes one number: its hash in the high bits, its place in
+    the low ones.  In sorted order equal windows are neighbours.
     """
-    bits = f"length(bin(size({words})))"
-    windows = (
-        f"transform(sequence(0, size({words}) - 3), i -> "
-        f"shiftleft(xxhash64({words}[i], {words}[i + 1], {words}[i + 2]), {bits}) | cast(i as bigint))"
-    )
-    # One-element arrays bind a value once, so that no inner step repeats it.
+    window = "shiftrightunsigned({}, bits)"
     places = (
-        f"transform(array(sort_array({windows})), s -> transform(filter(s, (x, j) -> "
-        f"(j > 0 and shiftrightunsigned(x, {bits}) = shiftrightunsigned(s[j - 1], {bits})) or "
-        f"(j < size(s) - 1 and shiftrightunsigned(x, {bits}) = shiftrightunsigned(s[j + 1], {bits}))), "
-        f"x -> x - shiftleft(shiftrightunsigned(x, {bits}), {bits})))[0]"
+        # A one-element array binds the sorted windows once for all inner steps.
+        "transform(array(sort_array(transform(windows, (h, i) -> shiftleft(h, bits) | cast(i as bigint)))), s -> "
+        f"transform(filter(s, (x, j) -> (j > 0 and {window.format('x')} = {window.format('s[j - 1]')}) or "
+        f"(j < size(s) - 1 and {window.format('x')} = {window.format('s[j + 1]')})), "
+        f"x -> x - shiftleft({window.format('x')}, bits)))[0]"
     )
     covered = f"size(array_distinct(flatten(transform({places}, p -> array(p, p + 1, p + 2)))))"
-    return f"if(size({words}) < 3, 0, {covered})"
+    return f"if(size(array_distinct(windows)) = size(windows), 0, {covered})"
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -72,13 +68,16 @@ def measured(docs: DataFrame) -> DataFrame:
         docs.withColumn("body", body)
         .withColumn("words", F.array_remove(F.split("body", r"[\x20\x09-\x0D]+"), ""))
         .withColumn("lines", lines)
+        .withColumn("bits", F.length(F.bin(F.size("words"))))
+        .withColumn("windows", F.expr(
+            "if(size(words) < 3, array(), transform(sequence(0, size(words) - 3), i -> xxhash64(words[i], words[i + 1], words[i + 2])))"))
         .withColumns({
             "n_words": F.size("words").cast("long"),
             "word_chars": F.char_length(F.array_join("words", "")).cast("long"),
             "n_symbols": F.regexp_count("body", F.lit("[#*$%&|<>]")).cast("long"),
             "n_lines": F.size("lines").cast("long"),
             "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-            "n_repeat_words": F.expr(_repeated_words("words")).cast("long"),
+            "n_repeat_words": F.expr(_repeated_words()).cast("long"),
         })
     )
 

@@ -12,6 +12,7 @@ merged symbol always ranks after the merge that made it.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import unicodedata
@@ -22,10 +23,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from stakescope.llm.hashing import Memory, flat_bytes, slices, word_bounds
 from stakescope.llm.storage import table
 
-#: Words whose counts a task remembers, and bytes of text that it splits at a time.
-REMEMBERED = 600_000
+#: Words whose counts a task remembers, and text that it splits at a time.
+REMEMBERED = 2_000_000
+ROWS_AT_A_TIME = 2000
 BYTES_AT_A_TIME = 2_000_000
 
 
@@ -89,9 +92,8 @@ class MergeTable:
 class TokenCounter:
     """Counts the tokens of texts as the library does for the same file.
 
-    No pre-token holds a blank, so a text is split at blanks first and the
-    counts of its words are looked up; only words that are new are split
-    into pre-tokens and merged.
+    No pre-token holds a blank, so texts are cut at blanks first; only words
+    that are new are split into pre-tokens and merged.
     """
 
     def __init__(self, path: str):
@@ -100,7 +102,11 @@ class TokenCounter:
         self.merges = MergeTable(spec["model"])
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]))
-        self.known: dict[bytes, int] = {}
+        self.memory = Memory(self._learn, self._forget, REMEMBERED)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.counts = np.empty(0, np.int64)
 
     def _pieces(self, word: str) -> tuple[list[str], int]:
         """Pre-tokens, and the number of special tokens, which end the text around them."""
@@ -115,31 +121,22 @@ class TokenCounter:
         split = [self._pieces(w.decode("utf-8")) for w in words]
         pieces = list(set().union(*(p for p, _ in split)))
         tokens = dict(zip(pieces, self.merges.count(pieces).tolist())) if pieces else {}
-        self.known.update(
-            (w, sum(map(tokens.__getitem__, p)) + special) for w, (p, special) in zip(words, split)
-        )
-
-    def count(self, texts: list[bytes]) -> list[int]:
-        split = [t.split() for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = set().union(*split)
-        self._learn(list(new))
-        return [sum(map(self.known.__getitem__, words)) for words in split]
-
-
-def in_slices(texts: list[bytes], most: int = BYTES_AT_A_TIME) -> Iterator[list[bytes]]:
-    """Consecutive texts, cut into lists of about ``most`` bytes; a text stays whole."""
-    part, size = [], 0
-    for t in texts:
-        part.append(t)
-        size += len(t)
-        if size >= most:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+        found = [sum(map(tokens.__getitem__, p)) + special for p, special in split]
+        self.counts = np.append(self.counts, np.array(found, np.int64))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of tokens of every text; a null has none."""
+        data, offsets = flat_bytes(texts)
+        starts, ends, first = word_bounds(data, offsets)
+        number = self.memory.look_up(data, starts, ends)
+        before = np.append(0, np.cumsum(self.counts[number]))
+        return before[first[1:]] - before[first[:-1]]
+
+
+@functools.cache
+def shared_counter(path: str) -> TokenCounter:
+    """One counter for all tasks that a worker process runs, so that they share its memory."""
+    return TokenCounter(path)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
@@ -151,13 +148,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer_path)
-        for batch in batches:
-            texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            n = np.array([n for part in in_slices(texts) for n in counter.count(part)], np.int64)
-            size = np.array([*map(len, texts)], np.int64)
+        counter = shared_counter(tokenizer_path)
+        for batch in (part for whole in batches for part in slices(whole, "text", ROWS_AT_A_TIME, BYTES_AT_A_TIME)):
+            n = counter.count(batch.column("text"))
+            size = np.diff(flat_bytes(batch.column("text"))[1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size), pa.array(n), pa.array(n > limit)],
+                [batch.column("doc_id"), pa.array(size), pa.array(n), pa.array(n > limit)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"],
             )
 
