@@ -98,6 +98,17 @@ def order_rules(docs: DataFrame, rules: list[Rule] = RULES, sample_rows: int = S
     return [rule for _, _, rule in sorted(found, key=lambda x: x[:2])]
 
 
+BASE_FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
+
+
+def _verdict(rules: list[Rule]) -> Column:
+    """False as soon as the base rule or one of ``rules`` rejects; later ones aren't evaluated then."""
+    cascade = F.when(F.expr(BASE_FAILED), F.lit(False))
+    for rule in rules:
+        cascade = cascade.when(F.expr(rule.rejects), F.lit(False))
+    return cascade.otherwise(F.lit(True))
+
+
 def judge(docs: DataFrame, rules: list[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Measures and verdict of every row of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -105,13 +116,17 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES, sample_rows: int = SAMPLE_
     n_repeat_words, base_failed and kept.  A null or empty text has no words
     and fails the base rule; repeated rows are judged each for itself.
     """
-    cascade = F.when(F.col("base_failed"), F.lit(False))
-    for rule in order_rules(docs, rules, sample_rows):
-        cascade = cascade.when(F.expr(rule.rejects), F.lit(False))
-    base = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    return measured(docs.select("doc_id", "text")).withColumn("base_failed", base).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        cascade.otherwise(F.lit(True)).alias("kept"))
+    return measured(docs.select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.expr(BASE_FAILED).alias("base_failed"), _verdict(order_rules(docs, rules, sample_rows)).alias("kept"))
+
+
+def keep_good(docs: DataFrame, rules: list[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that no rule rejects."""
+    rows = measured(docs.select(F.struct("*").alias("row"), "text"))
+    # A filter would be pushed below the measures and repeat them for every use; an exploded array isn't.
+    kept = F.when(_verdict(order_rules(docs, rules, sample_rows)), F.array("row"))
+    return rows.select(F.explode(kept).alias("row")).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,25 +178,31 @@ def _repeated(different: DataFrame, length: int) -> DataFrame:
         run, "rep long, digest long, first long, count long")
 
 
-def _cut_out(texts: DataFrame, length: int) -> DataFrame:
-    """Number, runs and digest of what is removed and kept of every text, by its runs of repeated windows."""
-
-    def cut(text: bytes, found: list[dict]) -> tuple[int, int, int, str]:
-        kept, at, removed, n = hashlib.sha256(), 0, 0, 0
-        end = -1
-        for run in sorted((f["start"], f["start"] + f["count"] + length - 1) for f in found or ()):
-            if run[0] > end:
-                kept.update(text[at : run[0]])
-                n += 1
-            removed += run[1] - max(run[0], end) if run[1] > end else 0
-            at = end = max(end, run[1])
-        kept.update(text[at:])
-        return len(text), removed, n, kept.hexdigest()
+def covered(found: list[dict] | None, length: int) -> list[tuple[int, int]]:
+    """Start and end of the longest runs of bytes that the windows in ``found`` cover."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted((f["start"], f["start"] + f["count"] + length - 1) for f in found or ()):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
+        else:
+            runs.append((start, end))
+    return runs
+
+
+def kept_bytes(text: bytes, runs: list[tuple[int, int]]) -> bytes:
+    """``text`` without ``runs``."""
+    return b"".join(text[a:b] for a, b in zip([0, *(e for _, e in runs)], [*(s for s, _ in runs), len(text)]))
+
+
+def _summaries(texts: DataFrame, length: int) -> DataFrame:
+    """Number, runs and digest of what is removed from and kept of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [cut(t or b"", f) for t, f in zip(
-                batch.column("text").cast(pa.binary()).to_pylist(), batch.column("found").to_pylist())]
+            rows = []
+            for text, found in zip(batch.column("text").cast(pa.binary()), batch.column("found")):
+                text, runs = text.as_py() or b"", covered(found.as_py(), length)
+                rows.append((len(text), sum(e - s for s, e in runs), len(runs), hashlib.sha256(kept_bytes(text, runs)).hexdigest()))
             columns = list(zip(*rows)) or [[]] * 4
             types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(
@@ -254,7 +260,31 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, mos
     first.  Repeats are judged on the input, not on what is left of it.
     """
     found = repeated_runs(docs, length, gram, most_sections)
-    return _cut_out(docs.select("doc_id", "text", _text_id().alias("text_id")).join(found, "text_id", "left"), length)
+    return _summaries(docs.select("doc_id", "text", _text_id().alias("text_id")).join(found, "text_id", "left"), length)
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, most_sections: int = MOST_SECTIONS) -> DataFrame:
+    """``docs`` with all its columns, and ``text`` without the strings that occur more than once.
+
+    A character of which a cut leaves only a part goes with it; a null text stays null.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column("row")
+            names = [f.name for f in row.type]
+            columns = row.flatten()
+            at = names.index("text")
+            texts = [
+                t.as_py() if f.as_py() is None else kept_bytes(t.as_py().encode(), covered(f.as_py(), length)).decode(errors="ignore")
+                for t, f in zip(columns[at], batch.column("found"))
+            ]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    found = repeated_runs(docs, length, gram, most_sections)
+    rows = docs.select(F.struct("*").alias("row"), _text_id().alias("text_id"))
+    return rows.join(found, "text_id", "left").select("row", "found").mapInArrow(run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
