@@ -27,7 +27,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the power 0, 1 ... n - 1 modulo 2**64; longer tables are kept for reuse."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        size = 1 << max(n, 1024).bit_length()
+        size = 1 << (max(n, 1024) - 1).bit_length()
         table = np.full(size, base, np.uint64)
         table[0] = 1
         known = _powers[base] = np.multiply.accumulate(table)
@@ -52,7 +52,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0] if len(texts) else np.zeros(1, np.int64)
 
 
-def slices(batch: pa.RecordBatch, column: str, most_rows: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_rows: int, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with about ``most_bytes`` in ``column``; a single row stays whole."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     at = 0

@@ -35,7 +35,7 @@ from stakescope.llm.signature_tree import Groups, SignatureTree
 from stakescope.llm.storage import Workspace, table
 
 #: Shingles counted in one task, rows hashed at a time, sets of a cell joined in one task.
-SHINGLES_PER_TASK = 8_000_000
+SHINGLES_PER_TASK = 2_000_000
 ROWS_AT_A_TIME = 2000
 SETS_PER_BLOCK = 8000
 

@@ -35,7 +35,7 @@ WINDOW = 2048
 #: Chunks of text whose ids a task remembers, and text encoded at a time.
 REMEMBERED = 1_500_000
 ROWS_AT_A_TIME = 2000
-BYTES_AT_A_TIME = 2_000_000
+BYTES_AT_A_TIME = 1_000_000
 
 
 ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])

@@ -38,7 +38,7 @@ GRAM = 32
 MOST_WINDOWS = 256
 #: Different sections of one representative that one task may hold, and bytes sorted at a time.
 MOST_SECTIONS = 20_000
-BYTES_AT_A_TIME = 2_000_000
+BYTES_AT_A_TIME = 1_000_000
 ROWS_AT_A_TIME = 2000
 
 

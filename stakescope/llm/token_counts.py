@@ -29,7 +29,7 @@ from stakescope.llm.storage import table
 #: Words whose counts a task remembers, and text that it splits at a time.
 REMEMBERED = 2_000_000
 ROWS_AT_A_TIME = 2000
-BYTES_AT_A_TIME = 2_000_000
+BYTES_AT_A_TIME = 1_000_000
 
 
 def byte_symbols() -> list[str]:
