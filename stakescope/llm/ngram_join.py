@@ -34,8 +34,10 @@ from stakescope.llm.hashing import mix, shingles, slices
 from stakescope.llm.signature_tree import Groups, SignatureTree
 from stakescope.llm.storage import Workspace, table
 
-#: Shingles counted in one task, rows hashed at a time, sets of a cell joined in one task.
+#: Shingles counted in one task, sets whose counts meet in one task, rows hashed at a time,
+#: and sets of a cell joined in one task.
 SHINGLES_PER_TASK = 2_000_000
+SETS_PER_HOME = 100_000
 ROWS_AT_A_TIME = 2000
 SETS_PER_BLOCK = 8000
 
@@ -64,11 +66,18 @@ def _describe(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, n_shingles long, set_id long")
 
 
-def _shared_counts(docs: DataFrame, n_words: int, n_buckets: int) -> DataFrame:
-    """(set_id, n): parts of the number of shingles that a set shares with other sets.
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids and the sums of their counts."""
+    ids, at = np.unique(np.concatenate([i for i, _ in parts]), return_inverse=True)
+    return ids, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
+def _shared_counts(docs: DataFrame, n_words: int, n_buckets: int, n_homes: int) -> DataFrame:
+    """set_id and n, the number of shingles that a set shares with other sets.
 
     Map side, a shingle held by several sets of a batch counts for all of them
-    at once and only one witness without owner goes on to its bucket.
+    at once and only one witness without owner goes on to its bucket.  Buckets
+    send their counts, packed, to the home of each set.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,11 +140,28 @@ def _shared_counts(docs: DataFrame, n_words: int, n_buckets: int) -> DataFrame:
             shared = np.repeat(low != high, np.diff(np.append(starts, len(tokens))))
             sets, n = np.unique(sets[shared], return_counts=True)
             known.append((sets[sets != 0], n[sets != 0]))
-        for i, n in known:
-            yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(n.astype(np.int64))], ["set_id", "n"])
+        if known:
+            ids, counts = _summed(known)
+            home = ids % n_homes
+            rows = [(int(h), ids[home == h].tobytes(), counts[home == h].tobytes()) for h in np.unique(home)]
+            columns = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["home", "ids", "counts"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        homes: dict[int, list] = {}
+        for batch in batches:
+            for home, i, n in zip(*(batch.column(c).to_pylist() for c in ("home", "ids", "counts"))):
+                own = homes.setdefault(home, [])
+                own.append((np.frombuffer(i, np.int64), np.frombuffer(n, np.int64)))
+                if sum(len(ids) for ids, _ in own[1:]) > 1_000_000:
+                    own[:] = [_summed(own)]
+        for own in homes.values():
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _summed(own)], ["set_id", "n"])
 
     dealt = docs.select("text").mapInArrow(deal, "bucket int, ids binary, counts binary, shingles binary")
-    return dealt.repartition(n_buckets, "bucket").mapInArrow(count, "set_id long, n long")
+    return dealt.repartition(n_buckets, "bucket").mapInArrow(
+        count, "home int, ids binary, counts binary").repartition(n_homes, "home").mapInArrow(gather, "set_id long, n long")
 
 
 def _set_shingles(docs: DataFrame, n_words: int) -> DataFrame:
@@ -238,12 +264,13 @@ def link_documents(
     """
     work = Workspace(docs.sparkSession, "ngram-join")
     rows = work.save(_describe(docs, n_words), "rows")
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    counts = _shared_counts(docs, n_words, max(1, math.ceil(total / shingles_per_task)))
+    n_rows, total = rows.agg(F.count("*"), F.sum("n_shingles")).first()
+    counts = _shared_counts(
+        docs, n_words, max(1, math.ceil((total or 0) / shingles_per_task)), max(1, math.ceil(n_rows / SETS_PER_HOME)))
     classes = rows.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     able = work.save(
-        counts.groupBy("set_id").agg(F.sum("n").alias("n")).join(classes, "set_id")
+        counts.join(classes, "set_id")
         .where(F.col("n") * 100 >= F.col("n_shingles") * percent).select("set_id", "doc_id"), "able")
     texts = docs.alias("d").join(able.select("doc_id").distinct().alias("a"), F.expr("d.doc_id <=> a.doc_id"), "left_semi")
     sets = work.save(_set_shingles(texts, n_words).join(able.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
