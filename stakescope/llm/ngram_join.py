@@ -144,7 +144,7 @@ def _shared_counts(docs: DataFrame, n_words: int, n_buckets: int, n_homes: int)
             ids, counts = _summed(known)
             home = ids % n_homes
             rows = [(int(h), ids[home == h].tobytes(), counts[home == h].tobytes()) for h in np.unique(home)]
-            columns = zip(*rows)
+            columns = list(zip(*rows)) or [[]] * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["home", "ids", "counts"])
 
