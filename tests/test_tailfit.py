@@ -117,3 +117,24 @@ def test_alternative_fits_are_maxima(spark, sf001):
     logn = tf.vs_lognormal(hist, fit).collect()
     assert len(logn) == len(trunc)
     assert all(r["lognormal_fit_p"] is None or 0 <= r["lognormal_fit_p"] <= 1 for r in logn)
+
+
+@pytest.mark.parametrize("hubs", [(1000, 1005), (5000, 5003)])
+def test_large_hubs_of_similar_degree_are_fitted(spark, hubs):
+    rows = [("casper", 202101, k, max(1, 400 // k**2)) for k in range(1, 20)] + [("casper", 202101, h, 1) for h in hubs]
+    hist = spark.createDataFrame(rows, "ledger string, period int, k long, cnt long").cache()
+    fit = tf.powerlaw_fit(hist).cache()
+    row = fit.first()
+    assert row.xmin < 20 and 1 < row.powerlaw_alpha < 4
+    for other in (tf.vs_exponential, tf.vs_lognormal, tf.vs_truncated):
+        assert all(v is not None for v in other(hist, fit).first())
+
+
+def test_lognormal_likelihood_equals_quadrature():
+    k = np.array([3.0, 4, 9, 40, 700])
+    for mu, sigma in ((1.0, 1.0), (-40.0, 6.0), (8.0, 0.7)):
+        # Density over log k, relative to its value at the cut, which is far out in the tail.
+        base = (np.log(2.5) - mu) ** 2 / (2 * sigma**2)
+        part = lambda a, b: np.trapezoid(np.exp(base - (np.linspace(a, b, 200_001) - mu) ** 2 / (2 * sigma**2)), dx=(b - a) / 200_000)
+        want = [np.log(part(np.log(x - 0.5), np.log(x + 0.5)) / part(np.log(2.5), max(mu, np.log(2.5)) + 12 * sigma)) for x in k]
+        np.testing.assert_allclose(tf.lognormal_log_likelihood(k, 3.0, (np.log(2.5) - mu) / sigma**2, sigma**-2), want, rtol=1e-5)
