@@ -115,13 +115,14 @@ def minmax_normalise(balances: DataFrame, keys: list[str], value: str = "balance
     back, so a large week is never gathered into a single task.
     """
     bounds = balances.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    x, lo, hi = (F.col(c).cast("double") for c in (value, "_lo", "_hi"))
+    # Subtracted exactly first: as doubles, large close balances would be equal.
+    above, span = (a.cast("double") for a in (F.col(value) - F.col("_lo"), F.col("_hi") - F.col("_lo")))
     return (
         balances.join(bounds, keys)
         .withColumn(
             "norm_balance",
             F.when(F.col("_hi") == F.col("_lo"), F.lit(None).cast("double"))
-            .otherwise(F.try_divide(x - lo, hi - lo)),
+            .otherwise(F.try_divide(above, span)),
         )
         .drop("_lo", "_hi")
     )

@@ -269,30 +269,20 @@ def series_date_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_receivers(spark: SparkSession, data_dir: str, exact_below: int = 100) -> DataFrame:
-    """Distinct receivers per Casper sender and week: sketch for wide fan-out, exact otherwise.
-
-    A HyperLogLog++ sketch (2 % relative error) is aggregated per sender and
-    week with map-side merging, so a hot sender costs one small sketch per
-    task.  Groups whose estimate is at most ``exact_below`` are recounted
-    exactly from their distinct (sender, receiver) pairs; the wide groups,
-    which would dominate that shuffle, keep the sketch value.
+def approx_distinct_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct receivers per Casper sender and week, by one theta sketch each.
+
+    A sketch of 4096 entries counts exactly up to that many receivers and
+    within about 3 % beyond.  Sketches merge map-side, so a hot sender costs
+    one small sketch per task.
     """
     t = read_table(spark, data_dir, "transfers")
     rows = t.select(
         iso_period(parse_block_time("timestamp")).alias("period"),
         clean_key("from").alias("sender"), clean_key("to").alias("receiver"),
     ).where(F.col("period").isNotNull() & F.col("sender").isNotNull() & F.col("receiver").isNotNull())
-    sketch = rows.groupBy("period", "sender").agg(F.approx_count_distinct("receiver", 0.02).alias("est"))
-    narrow = sketch.where(F.col("est") <= exact_below).select("period", "sender")
-    exact = (
-        rows.join(narrow, ["period", "sender"], "left_semi")
-        .distinct()
-        .groupBy("period", "sender").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact, ["period", "sender"], "left").select(
-        "period", "sender", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_receivers")
-    )
+    return rows.groupBy("period", "sender").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("receiver", 12)).cast("double").alias("approx_receivers"))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

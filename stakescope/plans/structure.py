@@ -7,13 +7,11 @@ DataFrame covering every ledger and week.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.operators import structure as st
-from stakescope.operators.iterative import Supersteps
 from stakescope.operators.flows import component_edges, degree_edges
-from stakescope.operators.random_graphs import erdos_renyi_edges
 from stakescope.plans import sqlparts
 from stakescope.sources.staged import materialize
 from stakescope.sources.tables import read_table
@@ -71,32 +69,26 @@ def avg_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.average_clustering(weekly_graph(spark, data_dir))
 
 
-def er_baseline_clustering(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Mean clustering of G(n, p) with the week's node count and p = its mean clustering.
+def random_graph_clustering(n: Column, p: Column) -> Column:
+    """Expected mean clustering of a random graph of ``n`` nodes where each pair is linked with probability ``p``.
 
-    The random graph is drawn on the executors; its expected clustering is
-    ``p`` itself, so ``er_avg_clustering`` close to ``p`` confirms the draw
-    and a week's ``avg_clustering`` far above it marks real clustering.
+    A node with two or more neighbours expects ``p``, any other counts as 0.
     """
-    steps = Supersteps(spark, "er-baseline")
-    observed = avg_clustering(spark, data_dir)
-    # Both inputs are written once so the plans below stay small.
-    params = steps.save(observed.select(*KEY, F.col("n_nodes").alias("n"), F.col("avg_clustering").alias("p")))
-    er = steps.save(erdos_renyi_edges(params, seed))
-    both_ways = er.unionByName(er.select(*KEY, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    local = st.local_clustering(both_ways)
-    er_stats = local.groupBy(*KEY).agg(
-        F.sum("clustering").alias("c_sum"), F.countDistinct("node").alias("touched")
-    )
-    er_edges = er.groupBy(*KEY).agg(F.count(F.lit(1)).alias("er_edges"))
-    return (
-        params.join(er_stats, KEY, "left").join(er_edges, KEY, "left")
-        .select(
-            *KEY, F.col("n").alias("n_nodes"), F.col("p").alias("edge_probability"),
-            F.coalesce("er_edges", F.lit(0)).cast("long").alias("er_edges"),
-            (F.coalesce("c_sum", F.lit(0.0)) / F.col("n")).alias("er_avg_clustering"),
-        )
-    )
+    q = 1 - p
+    few = F.pow(q, n - 1) + (n - 1) * p * F.pow(q, F.greatest(n - 2, F.lit(0)))
+    return F.when(n > 2, p * (1 - few)).otherwise(F.lit(0.0))
+
+
+def er_baseline_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected clustering of a random graph with the week's node count and p = its mean clustering.
+
+    A week's mean clustering far above ``er_avg_clustering`` marks structure
+    that density alone doesn't explain.
+    """
+    n, p = F.col("n_nodes"), F.col("avg_clustering")
+    return avg_clustering(spark, data_dir).select(
+        *KEY, "n_nodes", p.alias("edge_probability"), (p * n * (n - 1) / 2).alias("er_edges"),
+        random_graph_clustering(n, p).alias("er_avg_clustering"))
 
 
 # Reference SQL (DuckDB, raw tables as views) used by the test suite.

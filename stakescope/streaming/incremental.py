@@ -10,8 +10,8 @@ Each batch:
    (the ISO week, or a level bucket);
 3. recomputes the result for the touched partitions only from the staged
    rows and replaces exactly those partitions (dynamic overwrite);
-4. appends a log row per touched partition (batch id, rows read), which
-   records which partitions were written and from which batch.
+4. appends a log row per touched partition and input file, which records
+   which partitions were written, in which batch and from which input.
 
 The stream's checkpoint records the files already consumed, so a stopped
 job restarts from its last committed batch.  A batch that fails midway is
@@ -27,19 +27,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stakescope.sources.tables import SCHEMAS
 
 
-def file_stream(
-    spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = 1
-) -> DataFrame:
-    """Stream the Parquet files of one table (``<table>*.parquet``) in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+def file_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream one table, ``<table>*.parquet``, whose parts are files or folders of files.
+
+    The column ``input_file`` names the file of each row.  By default a batch
+    takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{table}*.parquet").select("*", F.col("_metadata.file_path").alias("input_file"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -93,21 +94,22 @@ class PartitionedState:
             self.recompute(rows).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.result_path)
         )
-        log = spark.createDataFrame(
-            [(int(p), int(batch_id)) for p in touched],
-            T.StructType([T.StructField(part, T.LongType()), T.StructField("batch_id", T.LongType())]),
-        ).withColumn("written_at", F.current_timestamp())
+        log = new.select(F.col(part).cast("long").alias(part), "input_file").distinct().select(
+            part, F.lit(batch_id).cast("long").alias("batch_id"), "input_file", F.current_timestamp().alias("written_at"))
         log.write.mode("append").parquet(self.log_path)
 
     def run(self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Consume everything available now, then return the result table."""
+        """Consume everything available now, then return the result table, empty if no row had a key."""
+        rows = prepare(stream)
         query = (
-            prepare(stream).writeStream.foreachBatch(self.process)
+            rows.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
+        if not _exists(self.spark, self.result_path):
+            return self.recompute(self.spark.createDataFrame([], rows.schema))
         return self.result()
 
     def result(self) -> DataFrame:

@@ -66,14 +66,11 @@ def _net_flows(rows: DataFrame) -> DataFrame:
 
 
 def _late_arrivals(rows: DataFrame) -> DataFrame:
-    ts = parse_block_time("timestamp")
-    delay = F.floor(
-        (F.unix_micros(F.col("indexed_at").cast("timestamp")) - F.unix_micros(ts)) / F.lit(1_000_000)
-    ).cast("long")
-    return rows.select("period", delay.alias("delay")).groupBy("period").agg(
+    micros = F.unix_micros(F.col("indexed_at").cast("timestamp")) - F.unix_micros(parse_block_time("timestamp"))
+    return rows.select("period", micros.alias("delay")).groupBy("period").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("delay") > 86400, 1)).alias("n_late"),
-        F.max("delay").alias("max_delay_seconds"),
+        F.count(F.when(F.col("delay") > 86_400_000_000, 1)).alias("n_late"),
+        F.floor(F.max("delay") / 1_000_000).cast("long").alias("max_delay_seconds"),
     )
 
 
@@ -89,23 +86,23 @@ def _block_times(rows: DataFrame) -> DataFrame:
     )
 
 
-def transfers_weekly_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def transfers_weekly_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     state = PartitionedState(spark, root, "period", TRANSFER_COLUMNS, _weekly_totals)
     return state.run(file_stream(spark, source_dir, "transfers", files_per_batch), _with_period)
 
 
-def net_flow_weekly_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def net_flow_weekly_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     state = PartitionedState(spark, root, "period", TRANSFER_COLUMNS, _net_flows)
     out = state.run(file_stream(spark, source_dir, "transfers", files_per_batch), _with_period)
     return out.where(F.col("balance") > 0).select("period", "account", "balance")
 
 
-def late_arrivals_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def late_arrivals_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     state = PartitionedState(spark, root, "period", TRANSFER_COLUMNS, _late_arrivals)
     return state.run(file_stream(spark, source_dir, "transfers", files_per_batch), _timed_with_period)
 
 
-def incremental_gini_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def incremental_gini_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Weekly Gini recomputed only for weeks that new rows touched.
 
     ``<root>/log`` records each written week with the batch that wrote it;
@@ -116,7 +113,7 @@ def incremental_gini_job(spark: SparkSession, source_dir: str, root: str, files_
     return out.select("period", "gini", "n_accounts")
 
 
-def block_times_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def block_times_job(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     state = PartitionedState(spark, root, "level_bucket", ["id"], _block_times)
     out = state.run(file_stream(spark, source_dir, "transaction_ops", files_per_batch), _with_level_bucket)
     return out.select("level", "block_ts", "n_ops")

@@ -133,6 +133,12 @@ def test_approx_distinct_receivers_bounds(spark, sf001, duck001):
     assert set(got) == set(want)
     for k, n in want.items():
         assert got[k] == n if n <= 20 else abs(got[k] - n) <= 0.1 * n
-    wide = {r["period"]: r["approx_receivers"] for r in
-            q.approx_distinct_receivers(spark, sf001, exact_below=0).collect()}
-    assert wide
+
+
+def test_distinct_receivers_of_a_wide_sender(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr(
+        "'d' deploy_hash", "id block_height", "'b' block_hash", "'wide' `from`", "concat('r', id % 20000) `to`", "'2021-03-01 00:00:00' timestamp",
+        "1L denom_amount", "cast(null as long) transfer_id", "current_timestamp() indexed_at")
+    rows.write.parquet(str(tmp_path / "transfers.parquet"))
+    got = q.approx_distinct_receivers(spark, str(tmp_path)).first().approx_receivers
+    assert abs(got - 20_000) <= 2_000

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -46,16 +47,17 @@ def test_net_flow_stream_with_restart_equals_batch(spark, sf001, arrivals):
     _, paths = arrivals
     feed = staged_copy(paths, 2, "transfers")
     root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
-    w.net_flow_weekly_job(spark, feed, root)
+    w.net_flow_weekly_job(spark, feed, root, files_per_batch=1)
     for p in paths[2:]:
         os.link(p, os.path.join(feed, os.path.basename(p)))
     # A new run with the same state folder resumes after the consumed files.
-    got = w.net_flow_weekly_job(spark, feed, root)
+    got = w.net_flow_weekly_job(spark, feed, root, files_per_batch=1)
     want = inequality.balance_weekly(spark, sf001)
     cols = ["period", "account", "balance"]
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols))
     log = spark.read.parquet(f"{root}/log")
     assert log.select("batch_id").distinct().count() == 4
+    assert {os.path.basename(r.input_file) for r in log.collect()} == {os.path.basename(p) for p in paths}
 
 
 def test_transfers_weekly_stream(spark, sf001, arrivals):
@@ -96,3 +98,17 @@ def test_block_times_stream(spark, sf001):
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols))
     bt = {r["level"]: r["block_ts"] for r in block_times(read_table(spark, sf001, "transaction_ops")).collect()}
     assert all(bt[r["level"]] == r["block_ts"] for r in got.collect())
+
+
+def test_folder_table_and_rows_without_a_week(spark, tmp_path):
+    columns = "deploy_hash string, block_height long, block_hash string, `from` string, `to` string, timestamp string, denom_amount long, transfer_id long, indexed_at timestamp"
+    row = lambda i, ts, at: (f"d{i}", i, "b", "x", "y", ts, 5, None, at)
+    day = dt.datetime(2021, 3, 2, 12, tzinfo=dt.timezone.utc)
+    late = [row(1, "2021-03-01 11:59:59.500", day), row(2, "2021-03-01 12:00:00", day), row(3, None, day)]
+    folder = str(tmp_path / "a" / "transfers.parquet")
+    spark.createDataFrame(late, columns).repartition(3).write.parquet(folder)
+    got = w.late_arrivals_job(spark, str(tmp_path / "a"), str(tmp_path / "state"))
+    assert [tuple(r) for r in got.select("period", "n_rows", "n_late", "max_delay_seconds").collect()] == [(202109, 2, 1, 86400)]
+    spark.createDataFrame(late[2:], columns).write.parquet(str(tmp_path / "b" / "transfers.parquet"))
+    empty = w.transfers_weekly_job(spark, str(tmp_path / "b"), str(tmp_path / "empty"))
+    assert empty.count() == 0 and "n_transfers" in empty.columns

@@ -7,6 +7,7 @@ import random
 
 import pytest
 from conftest import check_against_sql
+from pyspark.sql import functions as F
 
 from stakescope.operators import structure as st
 from stakescope.plans import structure as q
@@ -96,15 +97,15 @@ def test_core_size_matches_brute_force(spark, seed):
     assert got == want
 
 
-def test_er_baseline_draws_near_p(spark):
-    params = spark.createDataFrame([("g", 1, 400, 0.05)], "ledger string, period int, n int, p double")
-    from stakescope.operators.random_graphs import erdos_renyi_edges
-    e = erdos_renyi_edges(params, seed=7)
-    n_edges = e.count()
-    expect = 0.05 * 400 * 399 / 2
-    assert abs(n_edges - expect) < 5 * (expect ** 0.5)
-    assert e.where("cast(src as int) >= cast(dst as int)").count() == 0
-    assert e.distinct().count() == n_edges
-    both = e.unionByName(e.selectExpr("ledger", "period", "dst as src", "src as dst"))
-    c = st.local_clustering(both).groupBy().avg("clustering").first()[0]
-    assert abs(c - 0.05) < 0.02
+def test_random_graph_clustering_equals_all_graphs(spark):
+    """Mean over all graphs of four nodes, each weighted by its probability."""
+    pairs, p, want = list(itertools.combinations(range(4), 2)), 0.3, 0.0
+    for chosen in itertools.product([0, 1], repeat=len(pairs)):
+        links = {e for e, c in zip(pairs, chosen) if c}
+        weight = p ** len(links) * (1 - p) ** (len(pairs) - len(links))
+        for v in range(4):
+            near = [u for u in range(4) if (min(u, v), max(u, v)) in links]
+            ends = list(itertools.combinations(near, 2))
+            want += weight * sum(e in links for e in ends) / len(ends) / 4 if ends else 0
+    got = spark.range(1).select(q.random_graph_clustering(F.lit(4), F.lit(p))).first()[0]
+    assert abs(got - want) < 1e-12
