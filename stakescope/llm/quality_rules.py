@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stakescope.llm.storage import Workspace, table
 
-#: Rows of the sample on which rules are timed.
+#: Expected rows of the sample on which rules are timed; it is drawn from the whole table.
 SAMPLE_ROWS = 2000
 
 
@@ -85,7 +85,8 @@ def measured(docs: DataFrame) -> DataFrame:
 def order_rules(docs: DataFrame, rules: list[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` by rejected documents per second on a sample, the best first."""
     work = Workspace(docs.sparkSession, "quality-rules")
-    sample = work.save(measured(docs.select("text").limit(sample_rows)), "sample")
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = work.save(measured(docs.select("text").sample(share, seed=0)), "sample")
     found = []
     for rule in rules:
         took, rejected = math.inf, 0
