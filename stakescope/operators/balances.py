@@ -13,21 +13,21 @@ into the week indexes it covers (a generator, not a range join).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakescope.operators.flows import AMOUNT
 
 
-
 def signed_flows(flows: DataFrame, keys: list[str]) -> DataFrame:
-    """Flow rows as (keys, account, sent, received) contributions."""
+    """Flow rows as (keys, account, sent, received) contributions; the flows are read once."""
     zero = F.lit(0).cast(AMOUNT)
-    out = flows.select(*keys, F.col("src").alias("account"),
-                       F.col("amount").alias("sent"), zero.alias("received"))
-    inn = flows.select(*keys, F.col("dst").alias("account"),
-                       zero.alias("sent"), F.col("amount").alias("received"))
-    return out.unionByName(inn)
+
+    def side(account: str, sent: Column, received: Column) -> Column:
+        return F.struct(F.col(account).alias("account"), sent.alias("sent"), received.alias("received"))
+
+    sides = F.array(side("src", F.col("amount"), zero), side("dst", zero, F.col("amount")))
+    return flows.select(*keys, F.inline(sides))
 
 
 def weekly_net_flow(flows: DataFrame, keys: list[str]) -> DataFrame:

@@ -40,22 +40,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
-    """Read CSV text with a declared schema; blanks around values are trimmed."""
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("ignoreTrailingWhiteSpace", True)
-        .csv(path)
-    )
-
-
-def read_json_multiline(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a (possibly nested) multi-line JSON document with a declared schema."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
-
-
 def read_period(spark: SparkSession, path: str, period: int) -> DataFrame:
     """One week of a period-partitioned table; only that partition is listed and read."""
     return spark.read.parquet(path).where(F.col("period") == F.lit(int(period)))
