@@ -20,18 +20,30 @@ from stakescope.llm.repeated_text import without_repeats
 from stakescope.llm.storage import Workspace, table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """number and row of every row of ``docs``, as a doc_id may be missing or repeated.
+
+    ``docs`` is a written table: the file and the place in it tell its rows apart, however often they are read.
+    """
+    number = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    return docs.select(number.alias("number"), F.struct("*").alias("row"))
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that no quality rule rejects; null and very short texts go."""
     return keep_good(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near-duplicate documents the one with the smallest id.
+    """Of every group of near-duplicate rows the one with the smallest doc_id, and only one if several have it.
 
-    Rows with one doc_id are one document; rows without a doc_id go, as they can't be told apart.
+    A row without a doc_id is judged by its text like any other, but stays only if no row of its group has one.
     """
-    kept = link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = _numbered(docs)
+    linked = link_documents(rows.select(F.col("number").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    kept = linked.join(rows.select("number", "row.doc_id"), "number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
