@@ -53,10 +53,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no item of the benchmark."""
-    found = find_benchmark_items(docs, benchmark_items(table(spark, data_dir, "benchmark")))
-    found = found.select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """Documents that contain no item of the benchmark; each row is judged by its own text."""
+    rows = _numbered(docs)
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text")
+    found = find_benchmark_items(texts, benchmark_items(table(spark, data_dir, "benchmark")))
+    return rows.join(found.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
