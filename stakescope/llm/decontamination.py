@@ -6,7 +6,9 @@ merely uses the same common words.  Weights are divided by what an item scores a
 itself, so one threshold between 0 and 1 fits items of any length.  Posting
 lists are cut into blocks that know their largest weight, and the search jumps
 over blocks that can't bring an item to the threshold (block-max WAND).  Of
-the items found, those count whose question and answer both reappear.
+the items found, those count that score enough, and whose question and answer
+both reappear, within a stretch of twice the item's own length; so no other
+item has a say in it.
 
 The benchmark is indexed in blocks of a fixed number of items, one pass over
 the documents each, so the broadcast index stays small however many there are.
@@ -55,13 +57,26 @@ def _grams(words: np.ndarray, n: int) -> np.ndarray:
     return mix(sum(words[i : len(words) - n + 1 + i] * np.uint64(2 * i + 3) for i in range(n))) if len(words) >= n else words[:0]
 
 
+def _sums_ahead(grams: np.ndarray, wanted: np.ndarray, weights: np.ndarray, reach: int, size: int) -> np.ndarray:
+    """For each of ``size`` places the weights of the sorted ``wanted`` that are among the ``reach`` grams from it on, each once."""
+    nth = np.minimum(np.searchsorted(wanted, grams), len(wanted) - 1)
+    at = np.flatnonzero(wanted[nth] == grams)
+    at = at[np.argsort(nth[at], kind="stable")]
+    nth = nth[at]
+    # A gram counts for the places up to it from which it is in reach and no equal one comes earlier.
+    earlier = np.where(np.append(False, nth[1:] == nth[:-1])[: len(at)], np.roll(at, 1), -1)
+    first = np.maximum(earlier, at - reach) + 1
+    steps = np.bincount(first, weights[nth], size + 1) - np.bincount(at + 1, weights[nth], size + 1)
+    return np.cumsum(steps)[:size]
+
+
 class ItemIndex:
     """Inverted index of the word pairs of benchmark items for searches above a fixed threshold."""
 
     def __init__(self, items: list[dict], n_items: int, mean_length: float, threshold: float, overlap: float):
         self.ids = [x["item_id"] for x in items]
         self.threshold, self.overlap = threshold, overlap
-        self.parts = []
+        self.parts, self.pairs, self.lengths = [], [], []
         postings: dict[int, list[tuple[int, float]]] = {}
         self.longest = 1
         for i, x in enumerate(items):
@@ -69,10 +84,14 @@ class ItemIndex:
             tf = np.array([w["tf"] for w in x["pairs"]], float)
             hashes = _grams(_words(*flat_bytes(pa.array([w["pair"] for w in x["pairs"]])))[0], 2)[::2]
             length = tf.sum()
-            self.longest = max(self.longest, int(length) + 1)
+            self.lengths.append(int(length) + 1)
+            self.longest = max(self.longest, self.lengths[-1])
             weights = np.log1p((n_items - df + 0.5) / (df + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
-            for h, w in zip(hashes.tolist(), (weights / weights.sum()).tolist()):
+            weights /= weights.sum()
+            for h, w in zip(hashes.tolist(), weights.tolist()):
                 postings.setdefault(h, []).append((i, w))
+            order = np.argsort(hashes)
+            self.pairs.append((hashes[order], weights[order]))
             parts = [_words(*flat_bytes(pa.array([x[c]])))[0] for c in ("question", "answer")]
             self.parts.append([(min(3, len(w)), np.unique(_grams(w, min(3, len(w)) or 1))) for w in parts])
         self.vocabulary = np.array(sorted(postings), np.uint64)
@@ -135,23 +154,31 @@ class ItemIndex:
     def matches(self, words: np.ndarray, terms: np.ndarray, bounds: np.ndarray) -> dict[int, tuple]:
         """item -> (score, question overlap, answer overlap) of the verified items in one text.
 
-        Passages are twice as long as the longest item and start at every
-        item length, so each occurrence lies whole in one of them.
+        Passages are twice as long as the longest stretch that may hold an item and
+        start at every such length, so each stretch lies whole in one of them.
         """
         best: dict[int, tuple] = {}
-        for start in range(0, max(1, len(words) - self.longest), self.longest):
-            end = min(start + 2 * self.longest, len(words))
-            if bounds[max(end - 1, start)] - bounds[start] < self.threshold - 1e-6:
-                continue
-            own = np.unique(terms[start : max(end - 1, start)])
-            for item, score in self.search(own[own >= 0].tolist()):
-                share = [
-                    float(np.isin(part, _grams(words[start:end], n)).mean()) if n else 1.0 for n, part in self.parts[item]
-                ]
-                if min(share) >= self.overlap:
-                    best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, *share))
+        reach = 2 * self.longest
+        ahead = bounds[np.minimum(np.arange(len(words)) + reach, len(words))] - bounds[:-1]
+        for start in np.unique(np.flatnonzero(ahead >= self.threshold - 1e-6) // reach) * reach:
+            passage = words[start : start + 2 * reach]
+            own = np.unique(terms[start : start + len(passage) - 1])
+            for item, _ in self.search(own[own >= 0].tolist()):
+                if found := self.best_stretch(item, passage):
+                    best[item] = max(best.get(item, found), found)
         return best
 
+    def best_stretch(self, item: int, words: np.ndarray) -> tuple | None:
+        """Score and overlaps of the best stretch of twice the item's length that reaches all thresholds."""
+        reach, size = 2 * self.lengths[item], len(words)
+        score = np.round(_sums_ahead(_grams(words, 2), *self.pairs[item], reach - 1, size), 9)
+        shares = [
+            _sums_ahead(_grams(words, n), part, np.ones(len(part)), reach - n + 1, size) / len(part) if n else np.ones(size)
+            for n, part in self.parts[item]
+        ]
+        good = (score >= self.threshold - 1e-9) & (np.minimum(*shares) >= self.overlap)
+        return max(zip(*(x[good].tolist() for x in (score, *shares))), default=None)
+
 
 def question_and_answer(text: Column) -> tuple[Column, Column]:
     """An item's text up to its last sentence, and that sentence; a single sentence is both."""
@@ -183,7 +210,7 @@ def find_benchmark_items(
     """Pairs (doc_id, item_id) where a document contains a benchmark item.
 
     ``docs`` has doc_id and text, ``items`` item_id, question and answer.
-    Also returns the best passage's score and the shares of question and
+    Also returns the best stretch's score and the shares of question and
     answer found in it.  Case and punctuation don't matter.  Null or empty
     texts match nothing; items of fewer than two words are left out; repeated rows match
     each for itself.
