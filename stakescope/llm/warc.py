@@ -43,12 +43,12 @@ def visible_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _head(raw: bytes) -> tuple[list[str], dict[str, str], bytes]:
-    """Header lines, header fields by lower-case name, and what follows the blank line."""
+def _head(raw: bytes) -> tuple[list[str], list[tuple[str, str]], bytes]:
+    """Header lines, all header fields with lower-case names, and what follows the blank line."""
     head, _, rest = raw.partition(b"\r\n\r\n")
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
     fields = (line.partition(":") for line in lines[1:])
-    return lines, {name.strip().lower(): value.strip() for name, _, value in fields}, rest
+    return lines, [(name.strip().lower(), value.strip()) for name, _, value in fields], rest
 
 
 def _payload(headers: dict[str, str], body: bytes) -> bytes:
@@ -80,13 +80,15 @@ def _decoded(body: bytes, content_type: str) -> str:
 
 def derive(response: bytes) -> list[tuple]:
     """The derived records of one response record; none for other or unreadable records."""
-    lines, warc, block = _head(response)
+    lines, warc_fields, block = _head(response)
+    warc = dict(warc_fields)
     source = warc.get("warc-record-id", "")
     if not lines[0].startswith("WARC/") or warc.get("warc-type") != "response" or not source:
         return []
     if warc.get("content-length", "").isdigit():
         block = block[: int(warc["content-length"])]
-    http_lines, http, body = _head(block)
+    http_lines, http_fields, body = _head(block)
+    http = dict(http_fields)
     payload, kind = _payload(http, body), http.get("content-type", "").lower()
     source_digest = warc.get("warc-payload-digest") or digest(body)
     is_html = "html" in kind
@@ -95,7 +97,7 @@ def derive(response: bytes) -> list[tuple]:
     title = TITLE.search(page) if is_html else None
     fields = [
         ("source-payload-digest", source_digest), ("source-block-digest", warc.get("warc-block-digest") or digest(block)),
-        ("http-status-line", http_lines[0]), *((f"http-header-{k}", v) for k, v in http.items()),
+        ("http-status-line", http_lines[0]), *((f"http-header-{k}", v) for k, v in http_fields),
         *([("title", " ".join(html.unescape(title[1]).split()))] if title else []),
         *([("converted-to", ids["conversion"])] if page is not None else []),
     ]

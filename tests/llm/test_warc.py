@@ -34,3 +34,9 @@ def test_records_refer_to_their_response(spark, tmp_path):
     warc.write_records(records, str(tmp_path / "out"))
     written = b"".join(gzip.open(f).read() for f in glob.glob(str(tmp_path / "out" / "*.gz"))).decode()
     assert written.count("WARC/1.1\r\n") == 7 and all(r.record in written for r in got.values())
+
+
+def test_repeated_headers_are_all_kept():
+    http = "Content-Type: text/plain\r\nSet-Cookie: a=1\r\nVia: x\r\nset-cookie: b=2"
+    metadata = warc.derive(response(b"text", http))[0][-1]
+    assert [line for line in metadata.split("\r\n") if "cookie" in line] == ["http-header-set-cookie: a=1", "http-header-set-cookie: b=2"]
