@@ -63,10 +63,15 @@ def _payload(headers: dict[str, str], body: bytes) -> bytes:
             rest = rest[m.end() + size :]
         body = b"".join(parts)
     if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        parts, rest = [], body
         try:
-            body = zlib.decompressobj(wbits=47).decompress(body)
-        except zlib.error:
+            while rest:
+                member = zlib.decompressobj(wbits=47)
+                parts.append(member.decompress(rest))
+                rest = member.unused_data
+        except zlib.error:  # damaged, or padding after the last member
             pass
+        body = b"".join(parts) if parts else body
     return body
 
 

@@ -40,3 +40,10 @@ def test_repeated_headers_are_all_kept():
     http = "Content-Type: text/plain\r\nSet-Cookie: a=1\r\nVia: x\r\nset-cookie: b=2"
     metadata = warc.derive(response(b"text", http))[0][-1]
     assert [line for line in metadata.split("\r\n") if "cookie" in line] == ["http-header-set-cookie: a=1", "http-header-set-cookie: b=2"]
+
+
+def test_all_members_of_a_compressed_body_are_read():
+    http = "Content-Type: text/plain\r\nContent-Encoding: gzip"
+    for end in (b"", bytes(8)):
+        conversion = warc.derive(response(gzip.compress(b"one ") + gzip.compress(b"two ") + gzip.compress(b"three") + end, http))[1][-1]
+        assert conversion.endswith("\r\n\r\none two three")
