@@ -12,7 +12,7 @@ row per slice) plus the running count inside the slice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakescope.sources.staged import materialize
@@ -55,3 +55,30 @@ def ranked_histogram(
         .select(*keys, "s", "x", "c", (F.col("below_slice") + F.col("below_in")).alias("below"), "n")
     )
     return ranked, per_slice
+
+
+def running_totals(rows: DataFrame, keys: list[str], order: list[Column], weight: str) -> DataFrame:
+    """``rows`` with their place in the order of their group and the weight that comes before them.
+
+    Adds ``position`` (from 1), ``before`` (sum of ``weight`` over earlier rows
+    of the group), ``n`` and ``total`` (rows and weight of the group).  ``order``
+    must tell the rows of a group apart.  A large group is ordered in slices, as
+    by ``ranked_histogram``.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*[F.asc(k) for k in keys], *order).withColumn("slice_", F.spark_partition_id()), "ordered-slices")
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("slice_").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy(*keys, "slice_").agg(F.count(F.lit(1)).alias("c_"), F.sum(weight).alias("w_")).select(
+        *keys, "slice_",
+        F.coalesce(F.sum("c_").over(earlier), F.lit(0)).alias("c_"), F.coalesce(F.sum("w_").over(earlier), F.lit(0)).alias("w_"),
+        F.sum("c_").over(group).alias("n"), F.sum("w_").over(group).alias("total"),
+    )
+    inside = Window.partitionBy(*keys, "slice_").orderBy(*order)
+    before = F.coalesce(F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        sliced.withColumns({"position": F.row_number().over(inside), "before": before})
+        .join(slices, [*keys, "slice_"])
+        .withColumns({"position": F.col("c_") + F.col("position"), "before": F.col("w_") + F.col("before")})
+        .drop("slice_", "c_", "w_")
+    )

@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakescope.sources.staged import path_exists
 from stakescope.sources.tables import SCHEMAS
 
 
@@ -43,13 +44,6 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     return reader.parquet(f"{source_dir}/{table}*.parquet").select("*", F.col("_metadata.file_path").alias("input_file"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 class PartitionedState:
     """Staged rows and results of one incremental job under ``root``."""
 
@@ -78,7 +72,7 @@ class PartitionedState:
         if not touched:
             return
         in_touched = F.col(part).isin(touched)
-        if _exists(spark, self.rows_path):
+        if path_exists(spark, self.rows_path):
             seen = spark.read.parquet(self.rows_path).where(in_touched)
             h = F.xxhash64(*[F.col(c) for c in self.identity])
             a, b = new.withColumn("_h", h).alias("a"), seen.select(*self.identity).withColumn("_h", h).alias("b")
@@ -108,7 +102,7 @@ class PartitionedState:
             .start()
         )
         query.awaitTermination()
-        if not _exists(self.spark, self.result_path):
+        if not path_exists(self.spark, self.result_path):
             return self.recompute(self.spark.createDataFrame([], rows.schema))
         return self.result()
 
