@@ -69,19 +69,29 @@ def render_chats(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     A turn reads ``<|im_start|>role``, a line break, its text, ``<|im_end|>``
     and a line break.  The same markers inside a role or text get a space
     after ``<``, so no message can open or close a turn.  A conversation with
-    more than ``turns_per_part`` turn numbers spans several rows, which read
-    in order of ``part`` give the whole.
+    more than ``turns_per_part`` turns spans several rows, which read in order
+    of ``part`` give the whole.  Turns without a conv_id are left out, repeated
+    turns count once, and turns without a number come first.
     """
     safe = lambda c: F.regexp_replace(c, r"<\|(im_start|im_end)\|>", "< |$1|>")
     kept = maximal_conversations(turns, turns_per_part)
-    lines = _clean(turns, turns_per_part).select(
-        "conv_id", "part", "turn",
-        F.concat(F.lit("<|im_start|>"), safe("role"), F.lit("\n"), safe("text"), F.lit("<|im_end|>\n")).alias("line"),
+    clean = _clean(turns, turns_per_part)
+    # Turns are counted, whatever their numbers: those before their stretch of numbers and those inside it.
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = clean.groupBy("conv_id", "part").count().select(
+        "conv_id", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("turn", "line")) - 1
+    lines = (
+        clean.join(kept, "conv_id").select(
+            "conv_id", "part", "turn", "n_turns", "n_copies",
+            F.concat(F.lit("<|im_start|>"), safe("role"), F.lit("\n"), safe("text"), F.lit("<|im_end|>\n")).alias("line"))
+        .withColumn("nth", inside).join(before, ["conv_id", "part"])
+        .withColumn("nth", F.col("before") + F.col("nth")).withColumn("part", F.floor(F.col("nth") / turns_per_part))
     )
     return (
-        lines.join(kept, "conv_id").groupBy("conv_id", "part")
+        lines.groupBy("conv_id", "part")
         .agg(F.first("n_turns").alias("n_turns"), F.first("n_copies").alias("n_copies"),
-             F.sort_array(F.collect_list(F.struct("turn", "line"))).alias("lines"))
+             F.sort_array(F.collect_list(F.struct("nth", "line"))).alias("lines"))
         .select("conv_id", "part", "n_turns", "n_copies",
                 F.array_join(F.transform("lines", lambda x: x["line"]), "").alias("text"))
     )

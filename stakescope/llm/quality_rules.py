@@ -1,10 +1,12 @@
 """Rule-based text quality with a cascade that rejects early and cheaply.
 
-Base measures are kept for every document.  The further rules run one after
-another and stop at the first that rejects.  Their order comes from a sample:
-each rule's time and share of rejected documents are measured there, and the
-rule with the most rejections per second goes first.  The order changes only
-the cost: a document is kept if no rule rejects it.
+A document goes at the first rule that rejects it, and a rule computes the
+measures it needs only when its turn comes.  The order comes from a sample of
+the table: there each rule's time is taken, with its measures and without what
+any rule costs, and which documents it rejects.  The rule with the most
+rejections per second goes first, then the best one for the documents that are
+left, and so on.  The order changes only the cost: a document is kept if no rule
+rejects it.
 
 Everything is built from DataFrame functions, inside the row, so there is no
 shuffle and no group that could be too large for a task.
@@ -12,7 +14,7 @@ shuffle and no group that could be too large for a task.
 
 from __future__ import annotations
 
-import math
+import re
 import time
 from dataclasses import dataclass
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from stakescope.llm.storage import Workspace, table
 
 #: Expected rows of the sample on which rules are timed; it is drawn from the whole table.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,11 @@ class Rule:
     rejects: str
 
 
+#: Documents that fail these are no candidates at all.
+BASE_RULES = [
+    Rule("few words", "n_words < 50"),
+    Rule("repeated words", "100 * n_repeat_words > 50 * n_words"),
+]
 RULES = [
     Rule("symbols", "10 * n_symbols > n_words"),
     Rule("repeated lines", "2 * n_dup_lines > n_lines"),
@@ -48,65 +55,77 @@ def _repeated_words() -> str:
     Each window becomes one number: its hash in the high bits, its place in
     the low ones.  In sorted order equal windows are neighbours.
     """
-    window = "shiftrightunsigned({}, bits)"
+    windows = "if(size(words) < 3, array(), transform(sequence(0, size(words) - 3), i -> xxhash64(words[i], words[i + 1], words[i + 2])))"
+    window = "shiftrightunsigned({}, length(bin(size(words))))"
     places = (
-        # A one-element array binds the sorted windows once for all inner steps.
-        "transform(array(sort_array(transform(windows, (h, i) -> shiftleft(h, bits) | cast(i as bigint)))), s -> "
+        "transform(array(sort_array(transform(w, (h, i) -> shiftleft(h, length(bin(size(words)))) | cast(i as bigint)))), s -> "
         f"transform(filter(s, (x, j) -> (j > 0 and {window.format('x')} = {window.format('s[j - 1]')}) or "
         f"(j < size(s) - 1 and {window.format('x')} = {window.format('s[j + 1]')})), "
-        f"x -> x - shiftleft({window.format('x')}, bits)))[0]"
+        f"x -> x - shiftleft({window.format('x')}, length(bin(size(words))))))[0]"
     )
     covered = f"size(array_distinct(flatten(transform({places}, p -> array(p, p + 1, p + 2)))))"
-    return f"if(size(array_distinct(windows)) = size(windows), 0, {covered})"
-
-
-def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines, words and body."""
-    body = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.expr(r"filter(split(body, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')")
-    return (
-        docs.withColumn("body", body)
-        .withColumn("words", F.array_remove(F.split("body", r"[\x20\x09-\x0D]+"), ""))
-        .withColumn("lines", lines)
-        .withColumn("bits", F.length(F.bin(F.size("words"))))
-        .withColumn("windows", F.expr(
-            "if(size(words) < 3, array(), transform(sequence(0, size(words) - 3), i -> xxhash64(words[i], words[i + 1], words[i + 2])))"))
-        .withColumns({
-            "n_words": F.size("words").cast("long"),
-            "word_chars": F.char_length(F.array_join("words", "")).cast("long"),
-            "n_symbols": F.regexp_count("body", F.lit("[#*$%&|<>]")).cast("long"),
-            "n_lines": F.size("lines").cast("long"),
-            "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-            "n_repeat_words": F.expr(_repeated_words()).cast("long"),
-        })
-    )
+    # A one-element array binds what inner steps use more than once.
+    return f"transform(array({windows}), w -> if(size(array_distinct(w)) = size(w), 0, {covered}))[0]"
 
 
-def order_rules(docs: DataFrame, rules: list[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejected documents per second on a sample, the best first."""
-    work = Workspace(docs.sparkSession, "quality-rules")
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = work.save(measured(docs.select("text").sample(share, seed=0)), "sample")
-    found = []
-    for rule in rules:
-        took, rejected = math.inf, 0
-        for _ in range(2):  # the first run also compiles
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.expr(rule.rejects))).first()[0]
-            took = min(took, time.perf_counter() - began)
-        found.append((-rejected / took, rule.name, rule))
-    work.drop(sample)
-    return [rule for _, _, rule in sorted(found, key=lambda x: x[:2])]
+_LINES = r"filter(split(body, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"
+MEASURES = {
+    "n_words": "size(words)",
+    "word_chars": "char_length(array_join(words, ''))",
+    "n_symbols": "regexp_count(body, '[#*$%&|<>]')",
+    "n_lines": f"size({_LINES})",
+    "n_dup_lines": f"transform(array({_LINES}), l -> size(l) - size(array_distinct(l)))[0]",
+    "n_repeat_words": _repeated_words(),
+}
+
 
+def _with_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``body``, the text or an empty one, and its ``words``."""
+    return docs.withColumn("body", F.coalesce(F.col("text"), F.lit(""))).withColumn(
+        "words", F.array_remove(F.split("body", r"[\x20\x09-\x0D]+"), ""))
 
-BASE_FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 
+def _rejects(rule: Rule) -> Column:
+    """The rule's condition with its measures written out, so that they are computed only where it is evaluated."""
+    return F.expr(re.sub(r"\b(" + "|".join(MEASURES) + r")\b", lambda m: f"({MEASURES[m[1]]})", rule.rejects))
 
-def _verdict(rules: list[Rule]) -> Column:
-    """False as soon as the base rule or one of ``rules`` rejects; later ones aren't evaluated then."""
-    cascade = F.when(F.expr(BASE_FAILED), F.lit(False))
-    for rule in rules:
-        cascade = cascade.when(F.expr(rule.rejects), F.lit(False))
+
+def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """``rules`` by documents rejected per second among those that the rules before leave, as measured on a sample."""
+    work = Workspace(docs.sparkSession, "quality-rules")
+    sample = work.save(docs.select("text").sample(min(1.0, sample_rows / max(1, docs.count())), seed=0), "sample")
+    rows = _with_words(sample.coalesce(1))  # one task, so that the time taken is the work done
+
+    def seconds(condition: Column) -> float:
+        took = []
+        for _ in range(2):  # the first run also compiles
+            began = time.perf_counter()
+            rows.agg(F.count_if(condition)).first()
+            took.append(time.perf_counter() - began)
+        return min(took)
+
+    common = seconds(F.size("words") < 0)
+    cost = {rule: max(seconds(_rejects(rule)) - common, 1e-3) for rule in rules}
+    # Which rules reject a document together: at most one row for each combination.
+    names = [f"r{i}" for i in range(len(rules))]
+    together = rows.select(*[_rejects(rule).alias(n) for rule, n in zip(rules, names)]).groupBy(*names).count().collect()
+    work.drop(sample)
+    ordered, open_ = [], dict(zip(rules, names))
+    while open_:
+        rate = lambda rule: sum(r["count"] for r in together if r[open_[rule]]) / cost[rule]
+        best = max(open_, key=lambda rule: (rate(rule), -cost[rule]))
+        together = [r for r in together if not r[open_[best]]]
+        ordered.append(best)
+        del open_[best]
+    return ordered
+
+
+def _verdict(conditions: list[Column]) -> Column:
+    """False as soon as one of ``conditions`` is true; later ones aren't evaluated then."""
+    first, *others = conditions
+    cascade = F.when(first, F.lit(False))
+    for condition in others:
+        cascade = cascade.when(condition, F.lit(False))
     return cascade.otherwise(F.lit(True))
 
 
@@ -115,18 +134,22 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES, sample_rows: int = SAMPLE_
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed and kept.  A null or empty text has no words
-    and fails the base rule; repeated rows are judged each for itself.
+    and fails the base rules; repeated rows are judged each for itself.
     """
-    return measured(docs.select("doc_id", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.expr(BASE_FAILED).alias("base_failed"), _verdict(order_rules(docs, rules, sample_rows)).alias("kept"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    measured = _with_words(docs.select("doc_id", "text")).withColumns({m: F.expr(MEASURES[m]).cast("long") for m in measures})
+    known = lambda rule: re.sub(r"\bn_lines\b", f"({MEASURES['n_lines']})", rule.rejects)
+    base = [F.expr(rule.rejects) for rule in BASE_RULES]
+    return measured.select(
+        "doc_id", *measures, (base[0] | base[1]).alias("base_failed"),
+        _verdict(base + [F.expr(known(rule)) for rule in order_rules(docs, rules, sample_rows)]).alias("kept"))
 
 
-def keep_good(docs: DataFrame, rules: list[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def keep_good(docs: DataFrame, rules: list[Rule] = BASE_RULES + RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows of ``docs``, with all their columns, that no rule rejects."""
-    rows = measured(docs.select(F.struct("*").alias("row"), "text"))
-    # A filter would be pushed below the measures and repeat them for every use; an exploded array isn't.
-    kept = F.when(_verdict(order_rules(docs, rules, sample_rows)), F.array("row"))
+    rows = _with_words(docs.select(F.struct("*").alias("row"), "text"))
+    # A filter would be pushed below the words and split them again for every use; an exploded array isn't.
+    kept = F.when(_verdict([_rejects(rule) for rule in order_rules(docs, rules, sample_rows)]), F.array("row"))
     return rows.select(F.explode(kept).alias("row")).select("row.*")
 
 

@@ -14,8 +14,9 @@ are routed so that equal strings always meet:
 3. The covered bytes are cut out of the documents.
 
 A representative with more than ``most_sections`` different sections, such as
-the edge of a passage that very many documents quote, is not gathered in one
-task: its windows are represented by a hash of all their bytes instead.
+the edge of a passage that very many documents quote, would be too much for one
+task.  Its sections are cut into single windows, which are routed by all their
+bytes, and two occurrences of each go through the same suffix sort.
 """
 
 from __future__ import annotations
@@ -129,7 +130,7 @@ def _cut_sections(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _single_windows(found: DataFrame, length: int) -> DataFrame:
-    """Sections cut into single windows, each represented by a digest of all its bytes."""
+    """Sections cut into single windows, each represented by a hash of all its bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,14 +141,14 @@ def _single_windows(found: DataFrame, length: int) -> DataFrame:
                 nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 at = offsets[row] + nth
                 keys = pa.array(stretch_hashes(data, at, at + length).view(np.int64))
+                raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [keys, keys, part.column("text_id").take(pa.array(row)),
-                     pa.array(part.column("start").to_numpy()[row] + nth), pa.array(np.ones(len(row), np.int32))],
-                    ["rep", "digest", "text_id", "start", "windows"],
+                    [keys, part.column("text_id").take(pa.array(row)), pa.array(part.column("start").to_numpy()[row] + nth),
+                     pa.array([raw[a : a + length] for a in at.tolist()], pa.binary())],
+                    ["rep", "text_id", "start", "bytes"],
                 )
 
-    return found.select("text_id", "start", "windows", "bytes").mapInArrow(
-        run, "rep long, digest long, text_id long, start long, windows int")
+    return found.select("text_id", "start", "windows", "bytes").mapInArrow(run, "rep long, text_id long, start long, bytes binary")
 
 
 def _repeated(different: DataFrame, length: int) -> DataFrame:
@@ -244,7 +245,10 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, most_
     found = places.join(runs.unionByName(whole), ["rep", "digest"]).select(
         "text_id", (F.col("start") + F.col("first")).alias("start"), "count")
     single = _single_windows(cut.join(crowded, "rep", "left_semi"), length)
-    again = single.groupBy("rep").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x <> y").select("rep")
+    occurrence = F.struct("text_id", "start", "bytes")
+    twice = single.groupBy("rep").agg(F.min(occurrence).alias("x"), F.max(occurrence).alias("y")).where("x <> y").select(
+        "rep", F.posexplode(F.array("x.bytes", "y.bytes")).alias("digest", "bytes"))
+    again = _repeated(twice.withColumn("digest", F.col("digest").cast("long")), length).select("rep").distinct()
     single = single.join(again, "rep").select("text_id", "start", F.lit(1).cast("long").alias("count"))
     copied = copies.where("n > 1").select(
         "text_id", F.lit(0).cast("long").alias("start"), (F.col("size") - length + 1).cast("long").alias("count"))

@@ -86,13 +86,13 @@ def assign_shards(
 
     No shard is numbered in one task: rows of a shard are spread over hash
     buckets of about ``rows_per_bucket`` rows, each bucket numbers its rows,
-    and the counts of the buckets before it are added.  The counts come from a
-    pass over doc_id alone.
+    and the counts of the buckets before it are added.  Buckets go by doc_id and
+    text, so that rows without a doc_id are spread too.
     """
     n_shards = sum(len(rack) for region in tree for rack in region)
     buckets = max(1, math.ceil(docs.count() / n_shards / rows_per_bucket))
-    bucket = F.pmod(F.xxhash64(F.lit("slot"), "doc_id"), F.lit(buckets)).cast("int")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    bucket = F.pmod(F.xxhash64(F.lit("slot"), "doc_id", F.crc32(text)), F.lit(buckets)).cast("int")
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         docs.select(place(F.col("doc_id"), tree).alias("shard"), bucket.alias("bucket"))

@@ -24,10 +24,13 @@ RECORD_COLUMNS = (
     "record_type string, record_id string, refers_to string, target_uri string, warc_date string, "
     "source_payload_digest string, block_digest string, content_length long, record string"
 )
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>|<!doctype[^>]*>")
+HIDDEN = ("script", "style", "noscript", "template", "head")
+HIDDEN_START = re.compile(rf"(?i)<!--|<!doctype\b|<({'|'.join(HIDDEN)})\b")
+HIDDEN_END = {name: re.compile(rf"(?i)</{name}\s{{0,9}}>") for name in HIDDEN} | {"!--": re.compile("-->"), "!doctype": re.compile(">")}
 BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|pre|blockquote)\b[^>]*>")
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title\s*>")
+TITLE_START, TITLE_END = re.compile(r"(?i)<title(?:\s[^<>]*)?>"), re.compile(r"(?i)</title\s{0,9}>")
+CHUNK = re.compile(rb"\s{0,9}([0-9a-fA-F]{1,15})[^\r\n]*\r\n")
 CHARSET = re.compile(r"(?i)charset=[\"']?([\w.:-]+)")
 
 
@@ -36,13 +39,53 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def _shown(page: str) -> str:
+    """``page`` without comments, scripts and the like, in one scan from start to end.
+
+    The start of one that never ends stays, and no end is looked for again after it.
+    """
+    kept, at, look = [], 0, 0
+    endless: set[str] = set()
+    while start := HIDDEN_START.search(page, look):
+        name = start[1].lower() if start[1] else start[0][1:].lower()
+        end = None if name in endless else HIDDEN_END[name].search(page, start.end())
+        if end:
+            kept += [page[at : start.start()], " "]
+            at = look = end.end()
+        else:
+            endless.add(name)
+            look = start.end()
+    return "".join(kept) + page[at:]
+
+
 def visible_text(page: str) -> str:
     """Text of an HTML page in reading order, one line per block, without scripts and markup."""
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
+    page = _shown(page)
+    tags = page.rfind(">") + 1  # no tag ends behind it, so none is looked for there
+    text = html.unescape(TAG.sub("", BREAKS.sub("\n", page[:tags])) + page[tags:])
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _title(page: str) -> str | None:
+    start = TITLE_START.search(page)
+    end = TITLE_END.search(page, start.end()) if start else None
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else None
+
+
+def _inflated(body: bytes, wbits: int) -> bytes | None:
+    """All members of a compressed body as far as they can be read; None if nothing can."""
+    parts, rest = [], body
+    try:
+        while rest:
+            member = zlib.decompressobj(wbits=wbits)
+            parts.append(member.decompress(rest))
+            rest = member.unused_data
+    except zlib.error:  # damaged, or padding after the last member
+        pass
+    return b"".join(parts) if parts or not body else None
+
+
 def _head(raw: bytes) -> tuple[list[str], list[tuple[str, str]], bytes]:
     """Header lines, all header fields with lower-case names, and what follows the blank line."""
     head, _, rest = raw.partition(b"\r\n\r\n")
@@ -51,28 +94,33 @@ def _head(raw: bytes) -> tuple[list[str], list[tuple[str, str]], bytes]:
     return lines, [(name.strip().lower(), value.strip()) for name, _, value in fields], rest
 
 
-def _payload(headers: dict[str, str], body: bytes) -> bytes:
-    """The body without transfer and content encoding; damaged data is kept as far as it can be read."""
+def _payload(headers: dict[str, str], body: bytes) -> bytes | None:
+    """The body without transfer and content encodings, the last one applied first.
+
+    Damaged data is kept as far as it can be read.  None stands for a body in an
+    encoding that is unknown or not what the header says.
+    """
     if "chunked" in headers.get("transfer-encoding", "").lower():
-        parts, rest = [], body
-        while m := re.match(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n", rest):
+        parts, at = [], 0
+        while m := CHUNK.match(body, at):
             size = int(m[1], 16)
             if not size:
                 break
-            parts.append(rest[m.end() : m.end() + size])
-            rest = rest[m.end() + size :]
+            parts.append(body[m.end() : m.end() + size])
+            at = m.end() + size
         body = b"".join(parts)
-    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        parts, rest = [], body
-        try:
-            while rest:
-                member = zlib.decompressobj(wbits=47)
-                parts.append(member.decompress(rest))
-                rest = member.unused_data
-        except zlib.error:  # damaged, or padding after the last member
-            pass
-        body = b"".join(parts) if parts else body
-    return body
+    payload: bytes | None = body
+    for encoding in reversed([e.strip().lower() for e in headers.get("content-encoding", "").split(",")]):
+        if payload is None or encoding in ("", "identity"):
+            continue
+        if encoding in ("gzip", "x-gzip"):
+            payload = _inflated(payload, 31)
+        elif encoding == "deflate":  # by the standard with a zlib header, in practice often without
+            framed = _inflated(payload, 15)
+            payload = _inflated(payload, -15) if framed is None else framed
+        else:
+            payload = None
+    return payload
 
 
 def _decoded(body: bytes, content_type: str) -> str:
@@ -97,13 +145,14 @@ def derive(response: bytes) -> list[tuple]:
     payload, kind = _payload(http, body), http.get("content-type", "").lower()
     source_digest = warc.get("warc-payload-digest") or digest(body)
     is_html = "html" in kind
-    page = _decoded(payload, kind) if is_html or kind.startswith("text/") else None
+    page = _decoded(payload, kind) if payload is not None and (is_html or kind.startswith("text/")) else None
     ids = {t: f"<{uuid.uuid5(uuid.NAMESPACE_URL, source + ' ' + t).urn}>" for t in ("metadata", "conversion")}
-    title = TITLE.search(page) if is_html else None
+    title = _title(page) if page is not None and is_html else None
     fields = [
         ("source-payload-digest", source_digest), ("source-block-digest", warc.get("warc-block-digest") or digest(block)),
         ("http-status-line", http_lines[0]), *((f"http-header-{k}", v) for k, v in http_fields),
-        *([("title", " ".join(html.unescape(title[1]).split()))] if title else []),
+        *([("title", title)] if title is not None else []),
+        *([("unreadable-content-encoding", http["content-encoding"])] if payload is None else []),
         *([("converted-to", ids["conversion"])] if page is not None else []),
     ]
     blocks = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields))]
@@ -128,7 +177,7 @@ def derive_records(responses: DataFrame, key: str | None = None) -> DataFrame:
 
     The column ``key``, if named, is carried over.  Records that are null, of
     another type, or have no record id yield nothing; a response that isn't
-    text yields metadata only.  Repeated responses yield repeated records.
+    text, or whose encoding can't be read, yields metadata only.  Repeated responses yield repeated records.
     """
     names = ([key] if key else []) + [c.split()[0] for c in RECORD_COLUMNS.split(", ")]
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import glob
 import gzip
+import time
+import zlib
 
 from stakescope.llm import warc
 
@@ -47,3 +49,32 @@ def test_all_members_of_a_compressed_body_are_read():
     for end in (b"", bytes(8)):
         conversion = warc.derive(response(gzip.compress(b"one ") + gzip.compress(b"two ") + gzip.compress(b"three") + end, http))[1][-1]
         assert conversion.endswith("\r\n\r\none two three")
+
+
+def test_broken_pages_take_time_in_proportion():
+    start = time.process_time()
+    for broken in ("<script>", "<!--", "<a ", "<title>", "<!doctype ", "</div ", "<head><style>"):
+        page = "<p>shown</p>" + broken * (1_000_000 // len(broken))
+        assert warc.visible_text(page).startswith("shown")
+        warc.derive(response(page.encode()))
+    assert time.process_time() - start < 15
+
+
+def test_encodings_are_undone_or_named():
+    raw = zlib.compressobj(wbits=-15)
+    raw_deflate = raw.compress(b"plain text") + raw.flush()
+    twice = gzip.compress(gzip.compress(b"plain text"))
+    for name, body in {"deflate": raw_deflate, "Deflate": zlib.compress(b"plain text"), "gzip, gzip": twice, "identity": b"plain text"}.items():
+        records = warc.derive(response(body, f"Content-Type: text/plain\r\nContent-Encoding: {name}"))
+        assert records[1][-1].endswith("\r\n\r\nplain text"), name
+    for name, body in {"br": b"\x0b\x05\x80plain", "gzip": b"not compressed", "gzip, br": twice}.items():
+        (metadata,) = warc.derive(response(body, f"Content-Type: text/html\r\nContent-Encoding: {name}"))
+        assert metadata[0] == "metadata" and f"unreadable-content-encoding: {name}\r\n" in metadata[-1]
+
+
+def test_hidden_parts_go_and_unclosed_ones_stay():
+    assert warc.visible_text("a<!-- <p>x --><SCRIPT src=a>1<b</script >b<style>c</head>d<!doctype html>e > f < g") == "a bcd e > f < g"
+
+
+def test_no_responses(spark):
+    assert warc.derive_records(spark.createDataFrame([], "page_id long, record binary"), "page_id").collect() == []
