@@ -75,9 +75,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir``; returns the packed pieces."""
+    """Apply all stages to the documents of ``data_dir``; returns the packed pieces.
+
+    What a stage wrote is deleted as soon as the next one is written.
+    """
     work = Workspace(spark, "corpus-pipeline")
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = work.save(stage(spark, docs, data_dir), name)
+        before, docs = docs, work.save(stage(spark, docs, data_dir), name)
+        work.drop(before)
     return docs
