@@ -8,7 +8,7 @@ number of rows that have no readable time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stakescope.functions.timekeys import (
@@ -95,10 +95,9 @@ def restage_transfer_weeks(spark: SparkSession, data_dir: str, staged_path: str,
     if not weeks:
         return []
     fresh = ingest_transfers(spark, data_dir).where(F.col("period").isin(weeks))
-    write_table(fresh, staged_path, ["period"])
-    written = {r[0] for r in spark.read.parquet(staged_path).where(F.col("period").isin(weeks))
-               .select("period").distinct().collect()}
-    return [w for w in weeks if w not in written]
+    written = Observation()
+    write_table(fresh.observe(written, *[F.count(F.when(F.col("period") == w, 1)).alias(str(w)) for w in weeks]), staged_path, ["period"])
+    return [w for w in weeks if not written.get[str(w)]]
 
 
 def sink_partitioned(

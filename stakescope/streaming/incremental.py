@@ -3,20 +3,22 @@
 A Structured Streaming file source feeds micro-batches to ``foreachBatch``.
 Each batch:
 
-1. drops rows already seen: new rows are de-duplicated, then anti-joined
+1. is written once, so that no later step computes it again;
+2. drops rows already seen: new rows are de-duplicated, then anti-joined
    (exact, null-safe on every identifying column, hashed for the join)
    against the staged rows of the partitions the batch touches;
-2. appends the genuinely new rows to a staged table partitioned by the key
+3. appends the genuinely new rows to a staged table partitioned by the key
    (the ISO week, or a level bucket);
-3. recomputes the result for the touched partitions only from the staged
-   rows and replaces exactly those partitions (dynamic overwrite);
-4. appends a log row per touched partition and input file, which records
+4. recomputes the result from the staged rows for the partitions that got new
+   rows, and replaces exactly those (dynamic overwrite); a partition that got
+   only re-delivered rows is left as it is;
+5. appends a log row per written partition and input file, which records
    which partitions were written, in which batch and from which input.
 
 The stream's checkpoint records the files already consumed, so a stopped
 job restarts from its last committed batch.  A batch that fails midway is
-replayed: step 1 finds the rows it had already staged and step 3 rewrites
-the same partitions, so the result never double counts.  Late rows simply
+replayed: staged rows carry the number of their batch, so step 4 finds those
+that the failed attempt had staged and rewrites their partitions.  Late rows simply
 touch their own (older) week again; nothing is dropped for lateness, and the
 state lives in files, not in executor memory.
 """
@@ -28,6 +30,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakescope.operators.iterative import Supersteps
 from stakescope.sources.staged import path_exists
 from stakescope.sources.tables import SCHEMAS
 
@@ -67,30 +70,35 @@ class PartitionedState:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, part = self.spark, self.part_col
-        new = batch.where(F.col(part).isNotNull()).dropDuplicates(self.identity)
-        touched = [r[0] for r in new.select(part).distinct().collect()]
+        steps = Supersteps(spark, "batch")
+        arrived = steps.save(batch.where(F.col(part).isNotNull()))
+        touched = [r[0] for r in arrived.select(part).distinct().collect()]
         if not touched:
             return
         in_touched = F.col(part).isin(touched)
+        fresh = arrived.dropDuplicates(self.identity)
         if path_exists(spark, self.rows_path):
             seen = spark.read.parquet(self.rows_path).where(in_touched)
             h = F.xxhash64(*[F.col(c) for c in self.identity])
-            a, b = new.withColumn("_h", h).alias("a"), seen.select(*self.identity).withColumn("_h", h).alias("b")
+            a, b = fresh.withColumn("_h", h).alias("a"), seen.select(*self.identity).withColumn("_h", h).alias("b")
             cond = [F.col("a._h") == F.col("b._h")] + [
                 F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{c}`")) for c in self.identity
             ]
             fresh = a.join(b, cond, "left_anti").drop("_h")
-        else:
-            fresh = new
-        fresh.write.mode("append").partitionBy(part).parquet(self.rows_path)
-        rows = spark.read.parquet(self.rows_path).where(in_touched)
-        (
-            self.recompute(rows).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.result_path)
-        )
-        log = new.select(F.col(part).cast("long").alias(part), "input_file").distinct().select(
-            part, F.lit(batch_id).cast("long").alias("batch_id"), "input_file", F.current_timestamp().alias("written_at"))
-        log.write.mode("append").parquet(self.log_path)
+        fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(part).parquet(self.rows_path)
+        rows = spark.read.parquet(self.rows_path)
+        # Rows of this batch: staged just now, or by an earlier attempt that stopped before their results were written.
+        changed = [r[0] for r in rows.where(in_touched & (F.col("batch_id") == batch_id)).select(part).distinct().collect()]
+        if changed:
+            in_changed = F.col(part).isin(changed)
+            (
+                self.recompute(rows.where(in_changed)).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.result_path)
+            )
+            log = arrived.where(in_changed).select(F.col(part).cast("long").alias(part), "input_file").distinct().select(
+                part, F.lit(batch_id).cast("long").alias("batch_id"), "input_file", F.current_timestamp().alias("written_at"))
+            log.write.mode("append").parquet(self.log_path)
+        steps.drop(arrived)
 
     def run(self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Consume everything available now, then return the result table, empty if no row had a key."""

@@ -54,8 +54,11 @@ def test_restage_replaces_only_the_chosen_week(spark):
                      ("d6", 202202, 1)]
     assert spark.read.parquet(staged).where("period IS NULL").count() == 1
     # A second identical re-run leaves the table as it is (no appended copies).
-    q.restage_transfer_weeks(spark, raw, staged, [202202])
+    assert q.restage_transfer_weeks(spark, raw, staged, [202202]) == []
     assert spark.read.parquet(staged).count() == 6
+    # A staged week whose raw rows are all gone is reported.
+    _write_raw(spark, raw, second[:3])
+    assert q.restage_transfer_weeks(spark, raw, staged, [202202, 202203]) == [202203]
 
 
 def test_sink_partitioned_equals_one_staging_run(spark, sf001, duck001):

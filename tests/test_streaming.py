@@ -16,6 +16,7 @@ from stakescope.plans import inequality
 from stakescope.plans.production import block_times
 from stakescope.sources.tables import read_table
 from stakescope.streaming import weekly as w
+from stakescope.streaming.incremental import PartitionedState
 
 
 def split_table(src_dir: str, table: str, parts: int) -> list[str]:
@@ -112,3 +113,27 @@ def test_folder_table_and_rows_without_a_week(spark, tmp_path):
     spark.createDataFrame(late[2:], columns).write.parquet(str(tmp_path / "b" / "transfers.parquet"))
     empty = w.transfers_weekly_job(spark, str(tmp_path / "b"), str(tmp_path / "empty"))
     assert empty.count() == 0 and "n_transfers" in empty.columns
+
+
+def test_known_rows_rewrite_nothing_and_a_failed_batch_is_finished(spark, tmp_path):
+    fails = []
+
+    def totals(rows):
+        if fails:
+            raise RuntimeError(fails.pop())
+        return rows.groupBy("period").count()
+
+    state = PartitionedState(spark, str(tmp_path), "period", ["id"], totals)
+    batch = lambda rows: spark.createDataFrame(rows, "id long, period int, input_file string")
+    state.process(batch([(1, 202101, "a"), (1, 202101, "a"), (2, 202102, "a")]), 0)
+    state.process(batch([(1, 202101, "b"), (3, 202102, "b"), (3, 202102, "c")]), 1)
+    written = lambda: {(r.period, r.batch_id, r.input_file) for r in state.written_log().collect()}
+    assert written() == {(202101, 0, "a"), (202102, 0, "a"), (202102, 1, "b"), (202102, 1, "c")}
+
+    fails.append("stopped after the rows were staged")
+    again = batch([(4, 202101, "d")])
+    with pytest.raises(RuntimeError, match="stopped"):
+        state.process(again, 2)
+    state.process(again, 2)
+    assert {(r.period, r["count"]) for r in state.result().collect()} == {(202101, 2), (202102, 2)}
+    assert (202101, 2, "d") in written()
