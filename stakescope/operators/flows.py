@@ -23,8 +23,8 @@ AMOUNT = "decimal(38,0)"
 KEY = ["ledger", "period"]
 
 
-def casper_flow_rows(transfers_raw: DataFrame) -> DataFrame:
-    """Casper transfers that move value, copies counted once."""
+def casper_flow_rows(transfers_raw: DataFrame, timed: bool = False) -> DataFrame:
+    """Casper transfers that move value, copies counted once; ``timed`` adds their block time ``ts``."""
     # The filter depends on each row alone, so copies are kept or dropped
     # together and filtering before the de-duplication shuffle is exact.
     period = iso_period(parse_block_time("timestamp"))
@@ -37,11 +37,12 @@ def casper_flow_rows(transfers_raw: DataFrame) -> DataFrame:
         F.lit(CASPER).alias("ledger"), period.alias("period"),
         clean_key("from").alias("src"), clean_key("to").alias("dst"),
         F.col("denom_amount").cast(AMOUNT).alias("amount"),
+        *([parse_block_time("timestamp").alias("ts")] if timed else []),
     )
 
 
-def tezos_flow_rows(ops_raw: DataFrame) -> DataFrame:
-    """Tezos operations that move value, one per operation id."""
+def tezos_flow_rows(ops_raw: DataFrame, timed: bool = False) -> DataFrame:
+    """Tezos operations that move value, one per operation id; ``timed`` adds their block time ``ts``."""
     o = ops_raw.where(
         F.col("sender_id").isNotNull() & F.col("target_id").isNotNull() & (F.col("amount") != 0)
     ).dropDuplicates(["id"])
@@ -52,16 +53,17 @@ def tezos_flow_rows(ops_raw: DataFrame) -> DataFrame:
             F.col("sender_id").cast("string").alias("src"),
             F.col("target_id").cast("string").alias("dst"),
             F.col("amount").cast(AMOUNT).alias("amount"),
+            *([parse_block_time("timestamp").alias("ts")] if timed else []),
         ).where(F.col("period").isNotNull())
     )
 
 
-def flow_rows(transfers_raw: DataFrame | None, ops_raw: DataFrame | None) -> DataFrame:
+def flow_rows(transfers_raw: DataFrame | None, ops_raw: DataFrame | None, timed: bool = False) -> DataFrame:
     parts = []
     if transfers_raw is not None:
-        parts.append(casper_flow_rows(transfers_raw))
+        parts.append(casper_flow_rows(transfers_raw, timed))
     if ops_raw is not None:
-        parts.append(tezos_flow_rows(ops_raw))
+        parts.append(tezos_flow_rows(ops_raw, timed))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

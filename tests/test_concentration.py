@@ -31,6 +31,16 @@ def test_stake_concentration(spark, tables):
     assert check_against_sql(got, duck_for(tables), concentration.STAKE_CONCENTRATION_SQL, ["cycle"], got.columns[1:])
 
 
+def test_contract_dependence(spark, tables):
+    got = concentration.contract_dependence(spark, tables)
+    assert check_against_sql(got, duck_for(tables), concentration.CONTRACT_DEPENDENCE_SQL, ["period"], got.columns[1:])
+
+
+def test_validator_power(spark, tables):
+    got = concentration.validator_power(spark, tables)
+    assert check_against_sql(got, duck_for(tables), concentration.VALIDATOR_POWER_SQL, ["validator"], got.columns[1:])
+
+
 def test_baker_payouts(spark, tables):
     got = payouts.baker_payouts(spark, tables)
     n = check_against_sql(got, duck_for(tables), payouts.BAKER_PAYOUTS_SQL, ["cycle", "baker_id"], got.columns[2:])
