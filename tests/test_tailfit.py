@@ -138,3 +138,18 @@ def test_lognormal_likelihood_equals_quadrature():
         part = lambda a, b: np.trapezoid(np.exp(base - (np.linspace(a, b, 200_001) - mu) ** 2 / (2 * sigma**2)), dx=(b - a) / 200_000)
         want = [np.log(part(np.log(x - 0.5), np.log(x + 0.5)) / part(np.log(2.5), max(mu, np.log(2.5)) + 12 * sigma)) for x in k]
         np.testing.assert_allclose(tf.lognormal_log_likelihood(k, 3.0, (np.log(2.5) - mu) / sigma**2, sigma**-2), want, rtol=1e-5)
+
+
+def test_summary_covers_the_weeks_that_fit(spark, sf0001):
+    better = {(r.ledger, r.period) for r in q.powerlaw_vs_exponential(spark, sf0001).collect()
+              if r.exponential_fit_r is not None and r.exponential_fit_r >= 0 and r.exponential_fit_p > 0.1}
+    alphas = {}
+    for r in q.powerlaw_fit(spark, sf0001).collect():
+        if (r.ledger, r.period) in better:
+            alphas.setdefault(r.ledger, []).append(r.powerlaw_alpha)
+    got = {r.ledger: r for r in q.powerlaw_summary(spark, sf0001).collect()}
+    assert got.keys() == alphas.keys() and alphas
+    for ledger, own in alphas.items():
+        r = got[ledger]
+        assert (r.n_weeks, r.alpha_min, r.alpha_max) == (len(own), min(own), max(own))
+        assert (r.alpha_q10, r.alpha_q30, r.alpha_median) == pytest.approx(tuple(np.quantile(own, [0.1, 0.3, 0.5])))
