@@ -120,6 +120,29 @@ def core_periphery(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
     )
 
 
+def triangles(und: DataFrame, degrees: DataFrame, link: str, keys: list[str] = KEY) -> DataFrame:
+    """Every triangle of the undirected edges (keys, a, b, link) once: (keys, u, v1, v2) with v1 < v2.
+
+    ``degrees`` (keys, node, d) holds the neighbours of each node.  The column ``link``
+    comes back for the edges u-v1, u-v2 and v1-v2, as ``link`` followed by 1, 2 and 3.
+    """
+    rank_a = degrees.select(*keys, F.col("node").alias("a"), F.col("d").alias("da"))
+    rank_b = degrees.select(*keys, F.col("node").alias("b"), F.col("d").alias("db"))
+    ranked = und.join(rank_a, [*keys, "a"]).join(rank_b, [*keys, "b"])
+    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
+    oriented = ranked.select(
+        *keys,
+        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
+        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
+        link,
+    )
+    o1 = oriented.select(*keys, "u", F.col("v").alias("v1"), F.col(link).alias(f"{link}1"))
+    o2 = oriented.select(*keys, "u", F.col("v").alias("v2"), F.col(link).alias(f"{link}2"))
+    wedges = o1.join(o2, [*keys, "u"]).where(F.col("v1") < F.col("v2"))
+    closing = und.select(*keys, F.col("a").alias("v1"), F.col("b").alias("v2"), F.col(link).alias(f"{link}3"))
+    return wedges.join(closing, [*keys, "v1", "v2"])
+
+
 def local_clustering(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
     """Directed clustering coefficient of every endpoint (self-loops ignored).
 
@@ -135,23 +158,7 @@ def local_clustering(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
         F.sum("w").alias("t"),
         F.sum(F.when(F.col("w") == 2, 1).otherwise(0)).alias("m"),
     )
-    rank_a = stats.select(*keys, F.col("node").alias("a"), F.col("d").alias("da"))
-    rank_b = stats.select(*keys, F.col("node").alias("b"), F.col("d").alias("db"))
-    ranked = und.join(rank_a, [*keys, "a"]).join(rank_b, [*keys, "b"])
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = ranked.select(
-        *keys,
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"),
-        "w",
-    )
-    o1 = oriented.select(*keys, "u", F.col("v").alias("v1"), F.col("w").alias("w1"))
-    o2 = oriented.select(*keys, "u", F.col("v").alias("v2"), F.col("w").alias("w2"))
-    wedges = o1.join(o2, [*keys, "u"]).where(F.col("v1") < F.col("v2"))
-    closing = und.select(*keys, F.col("a").alias("v1"), F.col("b").alias("v2"), F.col("w").alias("w3"))
-    tri = wedges.join(closing, [*keys, "v1", "v2"]).select(
-        *keys, "u", "v1", "v2", (F.col("w1") * F.col("w2") * F.col("w3")).alias("p")
-    )
+    tri = triangles(und, stats, "w", keys).select(*keys, "u", "v1", "v2", (F.col("w1") * F.col("w2") * F.col("w3")).alias("p"))
     corners = (
         tri.select(*keys, F.col("u").alias("node"), "p")
         .unionByName(tri.select(*keys, F.col("v1").alias("node"), "p"))

@@ -30,7 +30,7 @@ CASPER_FLOWS = f"""
 casper_flow AS (
   SELECT 'casper' AS ledger, {period_sql(ts_sql('timestamp'))} AS period,
          {key_sql('"from"')} AS src, {key_sql('"to"')} AS dst,
-         CAST(denom_amount AS HUGEINT) AS amount
+         CAST(denom_amount AS HUGEINT) AS amount, {ts_sql('timestamp')} AS ts
   FROM (SELECT DISTINCT * FROM transfers) t
   WHERE {key_sql('"from"')} IS NOT NULL AND {key_sql('"to"')} IS NOT NULL
     AND denom_amount IS NOT NULL AND denom_amount <> 0
@@ -42,7 +42,7 @@ tezos_ops AS (SELECT DISTINCT ON (id) * FROM transaction_ops),
 tezos_flow AS (
   SELECT 'tezos' AS ledger, {period_sql(ts_sql('timestamp'))} AS period,
          CAST(sender_id AS VARCHAR) AS src, CAST(target_id AS VARCHAR) AS dst,
-         CAST(amount AS HUGEINT) AS amount
+         CAST(amount AS HUGEINT) AS amount, {ts_sql('timestamp')} AS ts
   FROM tezos_ops
   WHERE sender_id IS NOT NULL AND target_id IS NOT NULL AND amount <> 0
     AND {ts_sql('timestamp')} IS NOT NULL

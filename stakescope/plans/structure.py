@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakescope.operators import distances
 from stakescope.operators import structure as st
 from stakescope.operators.flows import component_edges, degree_edges
 from stakescope.plans import sqlparts
@@ -54,6 +55,11 @@ def degree_assortativity(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.degree_assortativity(weekly_graph(spark, data_dir))
 
 
+def path_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hops between accounts and hops within which 90 % of the pairs lie, per ledger and week."""
+    return distances.path_lengths(weekly_graph(spark, data_dir))
+
+
 def core_periphery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core size of the best discrete core-periphery split and the network size."""
     return st.core_periphery(weekly_graph(spark, data_dir))
