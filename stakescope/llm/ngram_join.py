@@ -13,9 +13,10 @@ linked documents form a component.  The join is exact and runs in four steps:
    a cell; no link leaves a cell.
 3. In every cell a signature tree finds the links (``signature_tree``).  Sets
    that are already connected aren't compared again, so a group of copies
-   needs about one comparison per copy.  A large cell is cut into blocks; one
-   block after the other is joined with all later ones until the rest of the
-   cell is connected or used up.
+   needs about one comparison per copy.  A large cell is cut into blocks, and
+   the first one is joined with every other.  If that doesn't connect the cell,
+   all sets outside its largest component are joined with the whole cell, pairs
+   of blocks side by side.  So a cell of any size takes two turns.
 4. Links are merged into components.
 """
 
@@ -40,6 +41,8 @@ SHINGLES_PER_TASK = 2_000_000
 SETS_PER_HOME = 100_000
 ROWS_AT_A_TIME = 2000
 SETS_PER_BLOCK = 8000
+#: Tasks that count shingles; beyond as many buckets, a task counts several in turn.
+COUNTING_TASKS = 20_000
 
 
 def _batches(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple]:
@@ -100,53 +103,55 @@ def _shared_counts(docs: DataFrame, n_words: int, n_buckets: int, n_homes: int)
             bucket = (found >> np.uint64(32)).astype(np.int64) % n_buckets
             order = np.argsort(bucket * (len(ids) + 1) + owner, kind="stable")
             found, owner, bucket = found[order].astype(np.uint32), owner[order], bucket[order]
-            ends = np.searchsorted(bucket, np.arange(n_buckets + 1))
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
             all_ids = np.append(ids, 0)
             rows = [(int(ids[hit[0]]) % n_buckets, ids[hit].tobytes(), shared[hit].astype(np.uint32).tobytes(), None)] if len(hit) else []
-            for b in range(n_buckets):
-                own = owner[ends[b] : ends[b + 1]]
-                if len(own):
-                    starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                    n = np.diff(np.append(starts, len(own))).astype(np.uint32)
-                    rows.append((b, all_ids[own[starts]].tobytes(), n.tobytes(), found[ends[b] : ends[b + 1]].tobytes()))
+            for start, end in zip(starts, np.append(starts[1:], len(bucket))):
+                own = owner[start:end]
+                firsts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                n = np.diff(np.append(firsts, len(own))).astype(np.uint32)
+                rows.append((int(bucket[start]), all_ids[own[firsts]].tobytes(), n.tobytes(), found[start:end].tobytes()))
             columns = list(zip(*rows)) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
                 ["bucket", "ids", "counts", "shingles"],
             )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, counts, found, known = [], [], [], []
-        for batch in batches:
-            for b, i, n, s in zip(*(batch.column(c).to_pylist() for c in ("bucket", "ids", "counts", "shingles"))):
-                i, n = np.frombuffer(i, np.int64), np.frombuffer(n, np.uint32)
-                if s is None:
-                    known.append((i, n))
-                else:
-                    ids.append(i)
-                    counts.append(n)
-                    found.append(np.frombuffer(s, np.uint32).astype(np.uint64) | np.uint64(b << 32))
-        if found:
-            owners = np.concatenate(ids)
-            owner = np.repeat(np.arange(len(owners), dtype=np.uint32), np.concatenate(counts))
-            tokens = np.concatenate(found)
+    def counted(parts: list[tuple]) -> pa.RecordBatch:
+        """The shared shingles of each set in one bucket, packed by home."""
+        known = [(np.frombuffer(i, np.int64), np.frombuffer(n, np.uint32)) for i, n, s in parts if s is None]
+        own = [(np.frombuffer(i, np.int64), np.frombuffer(n, np.uint32), np.frombuffer(s, np.uint32)) for i, n, s in parts if s is not None]
+        if own:
+            owners, counts, tokens = map(np.concatenate, zip(*own))
+            owner = np.repeat(np.arange(len(owners), dtype=np.uint32), counts)
             order = np.argsort(tokens)
             tokens, owner = tokens[order], owner[order]
-            new = np.append(True, tokens[1:] != tokens[:-1])
-            starts = np.flatnonzero(new)
+            starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
             # A shingle is shared if its owners differ; copies of one set in other batches don't count.
             sets = owners[owner]
             low, high = np.minimum.reduceat(sets, starts), np.maximum.reduceat(sets, starts)
             shared = np.repeat(low != high, np.diff(np.append(starts, len(tokens))))
             sets, n = np.unique(sets[shared], return_counts=True)
             known.append((sets[sets != 0], n[sets != 0]))
-        if known:
-            ids, counts = _summed(known)
-            home = ids % n_homes
-            rows = [(int(h), ids[home == h].tobytes(), counts[home == h].tobytes()) for h in np.unique(home)]
-            columns = list(zip(*rows)) or [[]] * 3
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["home", "ids", "counts"])
+        ids, counts = _summed(known)
+        order = np.argsort(ids % n_homes, kind="stable")
+        ids, counts = ids[order], counts[order]
+        homes, starts = np.unique(ids % n_homes, return_index=True)
+        pack = lambda values: pa.array([part.tobytes() for part in np.split(values, starts[1:])][: len(homes)], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(homes, pa.int32()), pack(ids), pack(counts)], ["home", "ids", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come in order of their buckets; a bucket is counted as soon as it is complete.
+        now, parts = None, []
+        for batch in batches:
+            for b, *part in zip(*(batch.column(c).to_pylist() for c in ("bucket", "ids", "counts", "shingles"))):
+                if b != now and parts:
+                    yield counted(parts)
+                    parts = []
+                now = b
+                parts.append(part)
+        if parts:
+            yield counted(parts)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         homes: dict[int, list] = {}
@@ -160,7 +165,7 @@ def _shared_counts(docs: DataFrame, n_words: int, n_buckets: int, n_homes: int)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in _summed(own)], ["set_id", "n"])
 
     dealt = docs.select("text").mapInArrow(deal, "bucket int, ids binary, counts binary, shingles binary")
-    return dealt.repartition(n_buckets, "bucket").mapInArrow(
+    return dealt.repartition(min(n_buckets, COUNTING_TASKS), "bucket").sortWithinPartitions("bucket").mapInArrow(
         count, "home int, ids binary, counts binary").repartition(n_homes, "home").mapInArrow(gather, "set_id long, n long")
 
 
@@ -224,6 +229,19 @@ def _join_cells(members: DataFrame, percent: int) -> DataFrame:
     ).mapInArrow(run, "a long, b long")
 
 
+def _pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """``members`` once for every pair of blocks they are in; ``block`` numbers the pairs.
+
+    Blocks outside the cell's largest component come first.  Each is paired with every
+    other block; two blocks inside that component need no join.
+    """
+    inside, n_blocks = F.col("component") == F.col("largest"), F.col("n_outside") + F.col("n_inside")
+    place = F.when(inside, F.col("n_outside") + F.pmod(F.xxhash64("set_id"), "n_inside")).otherwise(F.pmod(F.xxhash64("set_id"), "n_outside"))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(inside, F.col("n_outside")).otherwise(n_blocks) - 1)
+    return members.withColumn("place", place).withColumn("partner", F.explode(partners)).where("partner <> place").withColumn(
+        "block", F.least("partner", "place") * n_blocks + F.greatest("partner", "place"))
+
+
 def _components(sets: DataFrame, percent: int, sets_per_block: int, work: Workspace) -> DataFrame:
     """(node, component) of all sets that link with another one."""
     cells = work.save(_cells(sets, percent, work).select(F.col("node").alias("set_id"), F.col("component").alias("cell")), "cells")
@@ -231,24 +249,22 @@ def _components(sets: DataFrame, percent: int, sets_per_block: int, work: Worksp
     members = work.save(
         sets.join(cells, "set_id").join(blocks, "cell")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")), "members")
-    linked, turn, links = None, 0, None
-    while True:
-        now = members.withColumn("component", F.col("set_id"))
-        if linked is not None:
-            now = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
-            now = now.withColumn("component", F.coalesce("component", "set_id"))
-            open_ = now.where(F.col("block") >= turn).groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-            now = work.save(now.join(open_.where("x <> y").select("cell"), "cell", "left_semi"), "open")
-        # The block whose turn it is goes to every later one.
-        now = now.where((F.col("block") >= turn) & (F.col("n_blocks") > turn)).withColumn(
-            "block", F.explode(F.when(F.col("block") == turn, F.sequence(F.lit(turn), F.col("n_blocks") - 1)).otherwise(F.array("block")))
-        )
-        found = work.save(_join_cells(now, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        linked = connected_components(links, work)
-        turn += 1
-        if turn >= (blocks.agg(F.max("n_blocks")).first()[0] or 0):
-            return linked
+    others = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    first = members.withColumn("component", F.col("set_id")).withColumn(
+        "block", F.explode(F.when(F.col("block") == 0, others).otherwise(F.array("block"))))
+    linked = connected_components(work.save(_join_cells(first, percent), "links"), work)
+    now = members.where("n_blocks > 1").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    sizes = now.groupBy("cell", "component").agg(F.count("*").alias("n"))
+    apart = work.save(
+        sizes.groupBy("cell").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n")).where("largest.n < n").select(
+            "cell", F.col("largest.component").alias("largest"), F.ceil((F.col("n") - F.col("largest.n")) / sets_per_block).alias("n_outside"),
+            F.ceil(F.col("largest.n") / sets_per_block).alias("n_inside")), "apart")
+    if apart.isEmpty():
+        return linked
+    again = _join_cells(_pairs_of_blocks(now.join(apart, "cell")), percent)
+    links = linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(again)
+    return connected_components(work.save(links, "links"), work)
 
 
 def link_documents(
