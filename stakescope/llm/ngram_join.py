@@ -249,11 +249,12 @@ def _components(sets: DataFrame, percent: int, sets_per_block: int, work: Worksp
     members = work.save(
         sets.join(cells, "set_id").join(blocks, "cell")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")), "members")
-    others = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    others = F.sequence(F.least(F.lit(1), F.col("n_blocks") - 1), F.col("n_blocks") - 1)
     first = members.withColumn("component", F.col("set_id")).withColumn(
         "block", F.explode(F.when(F.col("block") == 0, others).otherwise(F.array("block"))))
     linked = connected_components(work.save(_join_cells(first, percent), "links"), work)
-    now = members.where("n_blocks > 1").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    # With two blocks, the first turn has compared the whole cell.
+    now = members.where("n_blocks > 2").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     sizes = now.groupBy("cell", "component").agg(F.count("*").alias("n"))
     apart = work.save(

@@ -5,14 +5,15 @@ node of the tree holds the OR of the signatures below it, the range of their
 set sizes, and by how many elements a set below it may exceed its bits.  Two
 nodes are compared from the top: their common bits bound how many elements a
 pair below them can share, and pairs of nodes that can't reach the similarity
-are left out with everything below.
+are left out with everything below.  Two leaves are compared exactly by one matrix
+product, so many sets that nearly link cost little more than sets that differ.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Sets in a leaf.
+#: Sets in a leaf, at most the bits of its elements' holders.
 LEAF = 32
 
 
@@ -47,6 +48,7 @@ class SignatureTree:
         #: Per node: first and last set, the children, OR of bitmaps, least and most size, excess.
         self.nodes: list[tuple] = []
         self.settled: list[bool] = []
+        self.leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.top = self._build(0, len(sets))
 
     def _build(self, first: int, end: int) -> int:
@@ -103,18 +105,24 @@ class SignatureTree:
             else:
                 stack += [(x, c) for c in reversed(cy)]
 
+    def _elements(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct elements of a leaf's sets, and a bit for every set that holds one."""
+        if first not in self.leaves:
+            found, at = np.unique(np.concatenate(self.sets[first:end]), return_inverse=True)
+            holders = np.zeros(len(found), np.uint32)
+            for i, part in enumerate(np.split(at, np.cumsum(self.sizes[first : end - 1]))):
+                holders[part] |= np.uint32(1 << i)
+            self.leaves[first] = found, holders
+        return self.leaves[first]
+
     def _join_leaves(self, fx: int, ex: int, fy: int, ey: int) -> None:
-        common = np.bitwise_count(self.bitmaps[fx:ex, None] & self.bitmaps[None, fy:ey]).sum(2, dtype=np.int64)
-        excess = np.minimum(self.excess[fx:ex, None], self.excess[None, fy:ey])
-        larger = np.maximum(self.sizes[fx:ex, None], self.sizes[None, fy:ey])
-        fits = self._reachable(np.minimum(common + excess, np.minimum(self.sizes[fx:ex, None], self.sizes[None, fy:ey])), 0, larger)
-        for i, j in np.argwhere(fits).tolist():
-            i, j = fx + i, fy + j
-            if i < j and self.groups.root(i) != self.groups.root(j) and self._linked(self.sets[i], self.sets[j]):
-                self.groups.merge(i, j)
-
-    def _linked(self, a: np.ndarray, b: np.ndarray) -> bool:
-        small, large = (a, b) if len(a) <= len(b) else (b, a)
-        at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-        shared = int((large[at] == small).sum())
-        return 100 * shared >= self.percent * (len(a) + len(b) - shared)
+        """Count what every two sets of the leaves share, all at once, and merge the groups of linked ones."""
+        (a, in_a), (b, in_b) = self._elements(fx, ex), self._elements(fy, ey)
+        at = np.minimum(np.searchsorted(a, b), len(a) - 1)
+        both = a[at] == b
+        held = lambda bits: np.unpackbits(bits.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little").astype(np.float32)
+        shared = (held(in_a[at[both]]).T @ held(in_b[both]))[: ex - fx, : ey - fy].astype(np.int64)
+        either = self.sizes[fx:ex, None] + self.sizes[None, fy:ey] - shared
+        for i, j in np.argwhere(100 * shared >= self.percent * either).tolist():
+            if fx + i < fy + j and self.groups.root(fx + i) != self.groups.root(fy + j):
+                self.groups.merge(fx + i, fy + j)
