@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY = ["ledger", "period"]
+from stakescope.operators.numbering import number_nodes
+from stakescope.operators.supersteps import KEY, Supersteps
+
 BIG = "decimal(38,0)"
 
 
@@ -151,33 +153,26 @@ def local_clustering(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
     corners; ``c = T / (t (t - 1) - 2 m)`` with t the in- plus out-degree and
     m the reciprocal neighbours, and 0 when T = 0.
     """
-    und = undirected_simple(edges, keys)
-    ends = und.select(*keys, F.col("a").alias("node"), "w").unionByName(und.select(*keys, F.col("b").alias("node"), "w"))
-    stats = ends.groupBy(*keys, "node").agg(
+    steps = Supersteps(edges.sparkSession, "clustering")
+    names, graph = number_nodes(steps, edges.select(*keys, "src", "dst"), keys)
+    und = steps.save(undirected_simple(graph, []))
+    ends = und.select(F.col("a").alias("node"), "w").unionByName(und.select(F.col("b").alias("node"), "w"))
+    stats = steps.save(ends.groupBy("node").agg(
         F.count(F.lit(1)).alias("d"),
         F.sum("w").alias("t"),
         F.sum(F.when(F.col("w") == 2, 1).otherwise(0)).alias("m"),
-    )
-    tri = triangles(und, stats, "w", keys).select(*keys, "u", "v1", "v2", (F.col("w1") * F.col("w2") * F.col("w3")).alias("p"))
+    ))
+    tri = triangles(und, stats, "w", []).select("u", "v1", "v2", (F.col("w1") * F.col("w2") * F.col("w3")).alias("p"))
     corners = (
-        tri.select(*keys, F.col("u").alias("node"), "p")
-        .unionByName(tri.select(*keys, F.col("v1").alias("node"), "p"))
-        .unionByName(tri.select(*keys, F.col("v2").alias("node"), "p"))
-        .groupBy(*keys, "node").agg(F.sum("p").alias("tri_w"))
-    )
-    nodes = (
-        edges.select(*keys, F.col("src").alias("node")).unionByName(edges.select(*keys, F.col("dst").alias("node")))
-        .distinct()
+        tri.select(F.explode(F.array("u", "v1", "v2")).alias("node"), "p")
+        .groupBy("node").agg(F.sum("p").alias("tri_w"))
     )
     denom = F.col("t") * (F.col("t") - 1) - 2 * F.col("m")
     c = F.when(F.coalesce(F.col("tri_w"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
         F.try_divide(F.col("tri_w").cast("double"), denom.cast("double"))
     )
-    return (
-        nodes.join(stats, [*keys, "node"], "left")
-        .join(corners, [*keys, "node"], "left")
-        .select(*keys, "node", c.alias("clustering"))
-    )
+    found = stats.join(corners, "node").select(F.col("node").alias("id"), c.alias("clustering"))
+    return names.join(found, "id", "left").select(*keys, "node", F.coalesce("clustering", F.lit(0.0)).alias("clustering"))
 
 
 def average_clustering(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
