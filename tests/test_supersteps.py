@@ -2,11 +2,38 @@
 
 from __future__ import annotations
 
+import pytest
+
+from stakescope.operators import iterative as it
 from stakescope.operators.supersteps import Supersteps
 
 EDGES = "ledger string, period int, src string, dst string"
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Row counts of all states that a job writes."""
+    rows, save = [], Supersteps.save
+
+    def counting(self, df):
+        saved = save(self, df)
+        rows.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Supersteps, "save", counting)
+    return rows
+
+
+def test_only_accounts_on_cycles_are_carried_along(spark, written):
+    ring = [(f"r{i:02d}", f"r{(i + 1) % 12:02d}") for i in range(12)]
+    leaves = [("r00", f"x{i:03d}") for i in range(300)]
+    graph = spark.createDataFrame([("casper", 202001, a, b) for a, b in ring + leaves], EDGES)
+    found = {r["node"]: r["component"] for r in it.strongly_connected_components(spark, graph).collect()}
+    assert found == {**{a: "r00" for a, _ in ring}, **{x: x for _, x in leaves}}
+    # Names, edges and the result hold the leaves; the twelve steps around the ring don't.
+    assert sum(n > 100 for n in written) == 3
+
+
 def test_kept_edges_stay_in_place(spark):
     steps = Supersteps(spark, "kept")
     edges = steps.keep(spark.range(100).selectExpr("id as src", "id + 1 as dst"), "src", 100)
