@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stakescope.operators import connected, coreness, distances, iterative, pagerank, structure
-from stakescope.operators.numbering import number_nodes, with_names
+from stakescope.operators.numbering import NumberedGraphs, number_nodes, with_names
 from stakescope.operators.supersteps import Supersteps
 
 ROWS = [("x", w, a, b) for w in (1, 2) for a, b in (("b", "a"), ("a", "c"), ("c", "b"), ("c", "10"), ("10", "9"), ("9", "9"))]
@@ -40,3 +40,15 @@ def test_repeated_steps_carry_numbers(edges, run, monkeypatch):
     run(edges).collect()
     named = [types for types in written if "string" in (types.get("node"), types.get("src"), types.get("root"))]
     assert len(written) > 2 and len(named) <= 2  # the names themselves, and the result
+
+
+def test_accounts_are_named_once_for_all_weeks(spark, edges):
+    steps = Supersteps(spark, "graphs")
+    graphs = NumberedGraphs(steps, edges)
+    assert (graphs.accounts.count(), graphs.nodes().count()) == (5, 10)
+    assert sorted(tuple(r) for r in graphs.with_names(graphs.nodes()).collect()) == sorted({(x, w, n) for x, w, a, b in ROWS for n in (a, b)})
+    sizes = {tuple(r) for r in iterative.component_sizes(steps, graphs).collect()}
+    assert sizes == {("x", w, 3, 3, 5) for w in (1, 2)}  # a-c-b, 10 and 9
+    labels = [(r.period, r.label) for r in iterative.label_propagation(spark, edges).collect()]
+    entities = {r.period: (r.max_count_entity, r.total_labels) for r in iterative.entity_sizes(steps, graphs).collect()}
+    assert entities == {w: (max(labels.count(x) for x in labels if x[0] == w), len({x for x in labels if x[0] == w})) for w in (1, 2)}
