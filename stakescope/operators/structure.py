@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakescope.operators.numbering import NumberedGraphs, number_nodes
+from stakescope.operators.numbering import NumberedGraphs
 from stakescope.operators.supersteps import KEY, Supersteps
 
 BIG = "decimal(38,0)"
@@ -150,17 +150,9 @@ def triangles(und: DataFrame, degrees: DataFrame, link: str, keys: list[str] = K
     return wedges.join(closing, [*keys, "v1", "v2"])
 
 
-def local_clustering(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """Directed clustering coefficient of every endpoint (self-loops ignored).
-
-    With ``w(a, b)`` the number of directions linking a and b, a triangle
-    {a, b, c} adds ``w_ab w_ac w_bc`` to the triangle weight T of each of its
-    corners; ``c = T / (t (t - 1) - 2 m)`` with t the in- plus out-degree and
-    m the reciprocal neighbours, and 0 when T = 0.
-    """
-    steps = Supersteps(edges.sparkSession, "clustering")
-    names, graph = number_nodes(steps, edges.select(*keys, "src", "dst"), keys)
-    und = steps.save(undirected_simple(graph, []))
+def _clustering(steps: Supersteps, graphs: NumberedGraphs) -> DataFrame:
+    """(node, clustering) of every node on a triangle; all others have 0."""
+    und = steps.save(undirected_simple(graphs.edges, []))
     ends = und.select(F.col("a").alias("node"), "w").unionByName(und.select(F.col("b").alias("node"), "w"))
     stats = steps.save(ends.groupBy("node").agg(
         F.count(F.lit(1)).alias("d"),
@@ -173,16 +165,33 @@ def local_clustering(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
         .groupBy("node").agg(F.sum("p").alias("tri_w"))
     )
     denom = F.col("t") * (F.col("t") - 1) - 2 * F.col("m")
-    c = F.when(F.coalesce(F.col("tri_w"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        F.try_divide(F.col("tri_w").cast("double"), denom.cast("double"))
-    )
-    found = stats.join(corners, "node").select(F.col("node").alias("id"), c.alias("clustering"))
-    return names.join(found, "id", "left").select(*keys, "node", F.coalesce("clustering", F.lit(0.0)).alias("clustering"))
+    return stats.join(corners, "node").select("node", F.try_divide(F.col("tri_w").cast("double"), denom.cast("double")).alias("clustering"))
+
+
+def local_clustering(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Directed clustering coefficient of every endpoint (self-loops ignored).
+
+    With ``w(a, b)`` the number of directions linking a and b, a triangle
+    {a, b, c} adds ``w_ab w_ac w_bc`` to the triangle weight T of each of its
+    corners; ``c = T / (t (t - 1) - 2 m)`` with t the in- plus out-degree and
+    m the reciprocal neighbours, and 0 when T = 0.
+    """
+    steps = Supersteps(edges.sparkSession, "clustering")
+    graphs = NumberedGraphs(steps, edges, keys)
+    found = graphs.nodes().join(_clustering(steps, graphs), "node", "left").fillna(0.0, ["clustering"])
+    return graphs.with_names(found)
 
 
 def average_clustering(edges: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    return (
-        local_clustering(edges, keys)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_nodes"), F.avg("clustering").alias("avg_clustering"))
-    )
+    """(keys, n_nodes, avg_clustering) of every graph, zeros included."""
+    steps = Supersteps(edges.sparkSession, "clustering")
+    return numbered_clustering(steps, NumberedGraphs(steps, edges, keys))
+
+
+def numbered_clustering(steps: Supersteps, graphs: NumberedGraphs) -> DataFrame:
+    """``average_clustering`` of graphs whose nodes are numbered."""
+    own = graphs.graph("node").alias("graph")
+    total = graphs.nodes().groupBy(own).agg(F.count(F.lit(1)).alias("n_nodes"))
+    found = steps.save(_clustering(steps, graphs).groupBy(own).agg(F.sum("clustering").alias("sum")))
+    return graphs.with_keys(total.join(found, "graph", "left").select(
+        "graph", "n_nodes", (F.coalesce("sum", F.lit(0.0)) / F.col("n_nodes")).alias("avg_clustering")))

@@ -7,6 +7,7 @@ import pytest
 from stakescope.operators import connected, coreness, distances, iterative, pagerank, structure
 from stakescope.operators.numbering import NumberedGraphs, number_nodes, with_names
 from stakescope.operators.supersteps import Supersteps
+from stakescope.plans import entities, report
 
 ROWS = [("x", w, a, b) for w in (1, 2) for a, b in (("b", "a"), ("a", "c"), ("c", "b"), ("c", "10"), ("10", "9"), ("9", "9"))]
 
@@ -52,3 +53,13 @@ def test_accounts_are_named_once_for_all_weeks(spark, edges):
     labels = [(r.period, r.label) for r in iterative.label_propagation(spark, edges).collect()]
     entities = {r.period: (r.max_count_entity, r.total_labels) for r in iterative.entity_sizes(steps, graphs).collect()}
     assert entities == {w: (max(labels.count(x) for x in labels if x[0] == w), len({x for x in labels if x[0] == w})) for w in (1, 2)}
+
+
+def test_mean_clustering_writes_no_weekly_names(edges, monkeypatch):
+    written, save = [], Supersteps.save
+    monkeypatch.setattr(Supersteps, "save", lambda self, df: (written.append(dict(df.dtypes)), save(self, df))[1])
+    means = {r.period: (r.n_nodes, r.avg_clustering) for r in structure.average_clustering(edges).collect()}
+    assert written and not any("period" in types and "string" in (types.get("node"), types.get("name")) for types in written)
+    for week in means:
+        own = [r.clustering for r in structure.local_clustering(edges).where(f"period = {week}").collect()]
+        assert means[week] == (5, pytest.approx(sum(own) / 5)) and sum(own) > 0
