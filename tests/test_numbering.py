@@ -63,3 +63,11 @@ def test_mean_clustering_writes_no_weekly_names(edges, monkeypatch):
     for week in means:
         own = [r.clustering for r in structure.local_clustering(edges).where(f"period = {week}").collect()]
         assert means[week] == (5, pytest.approx(sum(own) / 5)) and sum(own) > 0
+
+
+def test_report_measures_the_structure_of_numbered_graphs(spark, edges):
+    steps = Supersteps(spark, "report")
+    links, clustering, tail = report.structure_measures(steps, NumberedGraphs(steps, edges))
+    named = structure.degree_assortativity(edges).select("ledger", "period", "assortativity")
+    assert sorted(map(tuple, links.collect())) == sorted(map(tuple, named.collect()))
+    assert clustering.count() == 2 and tail.columns == ["ledger", "period", "powerlaw_alpha"]
