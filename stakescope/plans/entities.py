@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stakescope.operators.iterative import KEY
-from stakescope.plans.components import lpa_labels
+from stakescope.operators.iterative import KEY, spread_labels
+from stakescope.operators.numbering import NumberedGraphs
+from stakescope.operators.supersteps import Supersteps
+from stakescope.plans.structure import weekly_component_graph
 from stakescope.sources.staged import write_table
 
 
@@ -36,7 +38,15 @@ def continued_entities(labels: DataFrame) -> DataFrame:
 
 def entity_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which earlier entity each weekly entity continues, and how many of its members it kept."""
-    return continued_entities(lpa_labels(spark, data_dir))
+    steps = Supersteps(spark, "entities")
+    graphs = NumberedGraphs(steps, weekly_component_graph(spark, data_dir))
+    labels, names = spread_labels(steps, graphs)
+    # Accounts and labels have the same numbers every week; only the entities found get their names back.
+    followed = continued_entities(steps.save(graphs.with_keys(
+        labels.select(graphs.graph("node").alias("graph"), graphs.account("node").alias("node"), "label"))))
+    before = names.select(F.col("label").alias("previous_label"), F.col("name").alias("previous_name"))
+    return followed.join(names, "label").join(before, "previous_label", "left").select(
+        *KEY, F.col("name").alias("label"), "n_members", F.col("previous_name").alias("previous_label"), "n_shared", "overlap")
 
 
 def write_entity_persistence(spark: SparkSession, data_dir: str, out_path: str) -> str:

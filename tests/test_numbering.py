@@ -65,6 +65,15 @@ def test_mean_clustering_writes_no_weekly_names(edges, monkeypatch):
         assert means[week] == (5, pytest.approx(sum(own) / 5)) and sum(own) > 0
 
 
+def test_entities_are_followed_by_number(spark, edges, monkeypatch):
+    seen, follow = [], entities.continued_entities
+    monkeypatch.setattr(entities, "weekly_component_graph", lambda *_: edges)
+    monkeypatch.setattr(entities, "continued_entities", lambda labels: (seen.append(dict(labels.dtypes)), follow(labels))[1])
+    got = sorted(map(tuple, entities.entity_persistence(spark, "").collect()), key=str)
+    assert got == sorted(map(tuple, follow(iterative.label_propagation(spark, edges)).collect()), key=str)
+    assert (seen[0]["node"], seen[0]["label"]) == ("bigint", "bigint")
+
+
 def test_report_measures_the_structure_of_numbered_graphs(spark, edges):
     steps = Supersteps(spark, "report")
     links, clustering, tail = report.structure_measures(steps, NumberedGraphs(steps, edges))
