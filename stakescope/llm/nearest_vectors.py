@@ -55,19 +55,29 @@ class SortedProjections:
         self.longest = math.sqrt(squares.max())
         lifted = np.column_stack([vectors, np.sqrt(np.maximum(self.longest**2 - squares, 0))]) / self.longest
         projected = (lifted @ axes).T
-        self.order = np.argsort(projected, axis=1)
-        values = np.take_along_axis(projected, self.order, axis=1)
+        order = np.argsort(projected, axis=1)
+        values = np.take_along_axis(projected, order, axis=1)
         # One array after another, each moved beyond the one before, can be searched in one go.
         self.least, self.most = values.min(), values.max()
         self.shift = (self.most - self.least + 1) * np.arange(len(values))
         self.values = (values + self.shift[:, None]).ravel()
         self.starts = np.arange(len(values)) * len(vectors)
-        self.places = self.order.ravel()
+        # The place of every vector in every array, in as few bytes as hold one more than the last place.
+        self.places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.places, order, np.arange(len(vectors), dtype=self.places.dtype)[None, :], axis=1)
+        self.count_type = np.min_scalar_type(len(values))
 
-    def places_up_to(self, at: np.ndarray, side: str) -> np.ndarray:
-        """In every array, the place of ``at`` among all values."""
+    def _places_up_to(self, at: np.ndarray, side: str) -> np.ndarray:
+        """In every array, how many values lie below ``at`` (or up to it, with the side "right")."""
         within = np.clip(at, self.least - 0.5, self.most + 0.5)
-        return np.searchsorted(self.values, within + self.shift, side)
+        return np.searchsorted(self.values, within + self.shift, side) - self.starts
+
+    def collisions(self, at: np.ndarray, width: float) -> np.ndarray:
+        """For every vector, the number of arrays in which it lies within ``width`` of ``at``."""
+        low, high = self._places_up_to(at - width, "left"), self._places_up_to(at + width, "right")
+        low, size = (x.astype(self.places.dtype)[:, None] for x in (low, high - low))
+        # Places before the window wrap around to large numbers, so one comparison tests both of its ends.
+        return (self.places - low < size).view(np.uint8).sum(axis=0, dtype=self.count_type)
 
 
 class NeighbourSearch:
@@ -98,17 +108,11 @@ class NeighbourSearch:
     def _search(self, i: int, at: np.ndarray, index: SortedProjections, ids: np.ndarray, vectors: np.ndarray) -> None:
         if len(self.kept[i][1]) == self.neighbours and self.kept[i][1][-1] > self.norms[i] * index.longest * (1 + 1e-12):
             return
-        counts, seen = np.zeros(len(ids), np.int64), ids == self.ids[i]
-        low = high = index.places_up_to(at, "left")
+        seen = ids == self.ids[i]
         served = self._radius(i, index.longest)
         width = REACH * served if served < math.inf else FIRST_WIDTH
         while True:
-            wider = index.places_up_to(at - width, "left"), index.places_up_to(at + width, "right")
-            new = [index.places[a:b] for a, b in zip(wider[0].tolist(), low.tolist())]
-            new += [index.places[a:b] for a, b in zip(high.tolist(), wider[1].tolist())]
-            low, high = np.minimum(low, wider[0]), np.maximum(high, wider[1])
-            counts += np.bincount(np.concatenate(new), minlength=len(ids))
-            chosen = np.flatnonzero((counts >= self.threshold) & ~seen)
+            chosen = np.flatnonzero((index.collisions(at, width) >= self.threshold) & ~seen)
             seen[chosen] = True
             if len(chosen):
                 self._keep(i, ids[chosen], (vectors[chosen] * self.queries[i]).sum(axis=1))
@@ -118,6 +122,9 @@ class NeighbourSearch:
             width = min(width * GROWTH, needed)
 
     def _keep(self, i: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        if len(self.kept[i][1]) == self.neighbours:
+            near = scores >= self.kept[i][1][-1]
+            ids, scores = ids[near], scores[near]
         ids, scores = np.append(self.kept[i][0], ids), np.append(self.kept[i][1], scores)
         best = np.lexsort((ids, -scores))[: self.neighbours]
         self.kept[i] = ids[best], scores[best]

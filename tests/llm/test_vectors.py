@@ -98,3 +98,14 @@ def test_score_bounds_hold_and_leave_out_far_clusters():
     upper = np.cos(np.abs(angles - angles[0]).max(axis=1))
     assert (upper >= unit @ unit[0] - 1e-9).all()
     assert (upper < 0.5).mean() > 0.6  # all clusters but the vector's own
+
+
+@pytest.mark.parametrize("n", [1, 200, 255, 256, 1000])
+def test_collisions_are_counted_in_every_window(n):
+    draw = np.random.default_rng(3)
+    vectors, axes = draw.standard_normal((n, 6)), nearest_vectors.directions(7, 300, 1)
+    index = nearest_vectors.SortedProjections(vectors, axes)
+    lifted = np.column_stack([vectors, np.sqrt(np.maximum(index.longest**2 - (vectors**2).sum(axis=1), 0))]) / index.longest
+    at = draw.standard_normal(300)
+    for width in (0.0, 0.4, 2.0, 100.0):
+        assert (index.collisions(at, width) == (np.abs(lifted @ axes - at) <= width).sum(axis=1)).all()
