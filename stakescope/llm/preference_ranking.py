@@ -130,17 +130,19 @@ def fit_ranking(known: DataFrame, bins: int = BINS) -> Ranking:
     cuts = {f"q{i}": i / bins for i in range(1, bins)}
     for row in exact_quantiles(known.select(F.posexplode("features").alias("feature", "value")), ["feature"], "value", cuts).collect():
         edges[row["feature"]] = [row[c] for c in cuts]
-    dealt = known.repartition(-(-n // TASK_ROWS), "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "good", "features").select(
-        "good", "features").persist(StorageLevel.DISK_ONLY)
+    tasks = -(-n // TASK_ROWS)
+    # However finely a session deals rows, a task gets enough of them to fill whole groups.
+    dealt = known.repartition(tasks, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "good", "features").select(
+        "good", "features").coalesce(tasks).persist(StorageLevel.DISK_ONLY)
 
     def pair_sums(ranking: Ranking) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [(_matrix(b.column("features")), b.column("good").to_numpy(zero_copy_only=False)) for b in batches if len(b)]
             if parts:
                 sums = _pair_sums(ranking, *(np.concatenate(p) for p in zip(*parts)))
-                yield pa.RecordBatch.from_arrays([pa.array([sums], pa.list_(pa.float64()))], ["sums"])
+                yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
 
-        return np.sum([row.sums for row in dealt.mapInArrow(run, "sums array<double>").toLocalIterator()], axis=0)
+        return np.sum([np.frombuffer(row.sums) for row in dealt.mapInArrow(run, "sums binary").collect()], axis=0)
 
     size = weights.size
     while True:  # Newton steps; the penalised loss is strictly convex
