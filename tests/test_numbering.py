@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stakescope.operators import connected, coreness, distances, iterative, pagerank, structure
 from stakescope.operators.numbering import NumberedGraphs, number_nodes, with_names
@@ -80,3 +81,15 @@ def test_report_measures_the_structure_of_numbered_graphs(spark, edges):
     named = structure.degree_assortativity(edges).select("ledger", "period", "assortativity")
     assert sorted(map(tuple, links.collect())) == sorted(map(tuple, named.collect()))
     assert clustering.count() == 2 and tail.columns == ["ledger", "period", "powerlaw_alpha"]
+
+
+def test_busy_nodes_rank_first_within_their_graph(spark, edges):
+    graphs = NumberedGraphs(Supersteps(spark, "numbers"), edges)
+    links = graphs.edges.groupBy(F.col("src").alias("node")).count()
+    ranked = links.withColumn("rank", graphs.rank("node", F.col("count"))).withColumn("back", graphs.ranked("rank", "node"))
+    found = graphs.with_names(ranked).collect()
+    assert len(found) == 10 and all(r["rank"] >= 0 for r in found)
+    for week in (1, 2):
+        counts = [r["count"] for r in sorted(found, key=lambda r: r["rank"]) if r.period == week]
+        assert counts == sorted(counts, reverse=True)
+    assert ranked.where("back <> node").count() == 0
