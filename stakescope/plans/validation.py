@@ -14,23 +14,34 @@ from stakescope.functions.timekeys import clean_key, parse_block_time
 from stakescope.operators.cleaning import validator_keys
 from stakescope.plans import sqlparts
 from stakescope.session import scratch_path
-from stakescope.sources.staged import write_table
+from stakescope.sources.staged import materialize, write_table
 from stakescope.sources.tables import read_table
 
 
+# Parts that the rows of one key are dealt into where rows have to move to be flagged.
+KEY_PARTS = 32
+
+
 def _unknown(used: DataFrame, known: DataFrame) -> DataFrame:
-    """Distinct keys in ``used`` that ``known`` lacks; each is compared once, however often it occurs."""
-    return used.where(F.col("key").isNotNull()).distinct().join(known, "key", "left_anti")
+    """Distinct keys in ``used`` that ``known`` lacks; each is compared once, however often it occurs.
+
+    They are written, so that joins see how few they are and leave the other side's rows in place.
+    """
+    return materialize(used.where(F.col("key").isNotNull()).distinct().join(known, "key", "left_anti"), "unknown-keys")
 
 
 def _with_flag(rows: DataFrame, key: Column, unknown: DataFrame, flag: str) -> DataFrame:
-    marked = unknown.select(F.col("key").alias("key_"), F.lit(True).alias(flag))
-    return rows.join(marked, key == F.col("key_"), "left").drop("key_")
+    """``rows`` with ``flag`` true where ``key`` is unknown; a busy account's rows don't meet in one task."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)))
+    marked = unknown.select(F.col("key").alias("key_"), F.lit(True).alias(flag), parts.alias("part_"))
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(KEY_PARTS)).cast("int")
+    return rows.join(marked, (key == F.col("key_")) & (part == F.col("part_")), "left").drop("key_", "part_")
 
 
 def _rows_and_checks(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, dict[str, Column]]:
     """Distinct rows of ``table``, and for each of its checks when a row fails."""
-    rows = read_table(spark, data_dir, table).dropDuplicates()
+    raw = read_table(spark, data_dir, table)
+    rows = raw.dropDuplicates()
     no_time = lambda c: parse_block_time(c).isNull()
     if table == "transfers":
         return rows, {
@@ -40,11 +51,11 @@ def _rows_and_checks(spark: SparkSession, data_dir: str, table: str) -> tuple[Da
         return rows, {"no_time": no_time("start"), "no_size": F.col("validators_count").isNull()}
     if table == "delegators":
         known = validator_keys(read_table(spark, data_dir, "validators")).select(F.col("account").alias("key"))
-        unknown = _unknown(rows.select(clean_key("validator").alias("key")), known)
+        unknown = _unknown(raw.select(clean_key("validator").alias("key")), known)
         return _with_flag(rows, clean_key("validator"), unknown, "unknown_"), {
             "no_validator": clean_key("validator").isNull(), "unknown_validator": F.col("unknown_").isNotNull()}
     accounts = read_table(spark, data_dir, "accounts").select(F.col("id").alias("key")).distinct()
-    parties = rows.select(F.explode(F.array("sender_id", "target_id")).alias("key"))
+    parties = raw.select(F.explode(F.array("sender_id", "target_id")).alias("key"))
     unknown = _unknown(parties, accounts)
     rows = _with_flag(_with_flag(rows, F.col("sender_id"), unknown, "unknown_sender_"), F.col("target_id"), unknown, "unknown_target_")
     return rows, {

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from conftest import check_against_sql, data_root, duck_for
+from pyspark.sql import functions as F
 
 from stakescope.plans import roles, validation
 
@@ -52,3 +53,20 @@ def test_counts_and_few_accounts(spark):
         ("x", "a"): (4, 0, 2, 0), ("x", "b"): (0, 3, 0, 1), ("x", "c"): (1, 2, 1, 2), ("y", "a"): (1, 0, 1, 0), ("y", "b"): (0, 1, 0, 1)}
     assert len({v[4] for k, v in got.items() if k[0] == "x"}) == 3 and len({v[4] for k, v in got.items() if k[0] == "y"}) == 2
     assert roles.group_by_behaviour(counts.limit(0)).collect() == []
+
+
+def test_rows_of_a_busy_account_are_flagged_in_many_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(2000).selectExpr("id", "if(id < 1900, 7, id) as sender_id")
+        unknown = validation._unknown(rows.selectExpr("sender_id as key"), spark.range(1990).selectExpr("id as key").where("key <> 7"))
+        flagged = validation._with_flag(rows, F.col("sender_id"), unknown, "unknown_sender")
+        found = flagged.where("unknown_sender").select("id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.id for r in found) == [*range(1900), *range(1990, 2000)]
+    assert len({r.task for r in found}) > 1
