@@ -154,3 +154,10 @@ def test_exact_quantiles_match_numpy(spark):
     for g in "abc":
         xs = np.array([v for k, v in vals if k == g])
         assert got[g] == pytest.approx((np.quantile(xs, 0.025), np.quantile(xs, 0.975)), rel=1e-12, abs=1e-12)
+
+
+def test_wealth_by_distance_adds_up_numbered_accounts(spark, sf001, monkeypatch):
+    keys, balance = [], q.bal.positive_weekly_balance
+    monkeypatch.setattr(q.bal, "positive_weekly_balance", lambda flows, by: (keys.append((by, dict(flows.dtypes)["src"])), balance(flows, by))[1])
+    assert q.distance_wealth(spark, sf001).count() > 0
+    assert keys == [(["graph"], "bigint")]
